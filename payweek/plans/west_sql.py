@@ -144,7 +144,7 @@ FROM weeks w LEFT JOIN rate_card r ON w.employee_no = r.employee_no"""
 WEST_DETAILS_CTE = DAILY_CTE + """,
 details AS (
   SELECT w.*, r.rate_id, r.department, r.position, r.updated_rate,
-         r.updated_rate * 1.5 AS ot_rate, r.markup,
+         r.updated_rate * 1.5 AS ot_rate, r.markup, r.bill_reg, r.bill_ot, r.bonus_reg, r.bonus_ot,
          w.reg_hours * r.pay_rate + w.ot_hours * (r.pay_rate * 1.5) AS salary,
          w.reg_hours * r.bonus_reg + w.ot_hours * r.bonus_ot AS bonus,
          w.reg_hours * r.bill_reg + w.ot_hours * r.bill_ot
