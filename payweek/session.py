@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +42,16 @@ def state_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the directory given to
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local temporary folder: on a cluster every executor must see the
-    same files, so a missing setting is an error.
-    """
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session with
+    neither set gets a fresh folder of its own; on a cluster every executor
+    must see the same files, so a missing setting is an error there."""
     directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         directory = jdir.get() if jdir.isDefined() else None
+    if not directory and spark.sparkContext.master.startswith("local"):
+        directory = tempfile.mkdtemp(prefix="payweek-state-")
+        spark.conf.set("spark.checkpoint.dir", directory)
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that keep state or cut "
