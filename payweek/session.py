@@ -71,3 +71,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared state folder for one job's files."""
     return os.path.join(state_dir(spark), *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
+def source_tag(base_dir: str) -> str:
+    """A short stable tag of an input folder, so jobs keep separate state
+    for separate inputs."""
+    import hashlib
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
