@@ -68,11 +68,13 @@ def ingest_timesheets(timesheets: DataFrame) -> DataFrame:
     workbook with the same content).  Repeated lines are kept, since they are
     billed."""
     lines = timesheet_lines(timesheets)
-    w = Window.partitionBy("src_file", *TIMESHEET_CONTENT).orderBy("src_row", "line_id")
+    # Lines of one workbook with equal content share a window partition; a
+    # line repeats when the partition holds a line from an earlier row.
+    same_content = Window.partitionBy("src_file", *TIMESHEET_CONTENT)
     issue = (F.when(F.col("building").isNull(), "no_building")
              .when(F.col("weekly_total").isNull(), "no_total")
              .when(F.col("full_key").isNull(), "no_name")
-             .when(F.row_number().over(w) > 1, "repeated"))
+             .when(F.min("src_row").over(same_content) < F.col("src_row"), "repeated"))
     return lines.withColumn("issue", issue).select(
         "line_id", "period", "building", "agency", "last_name", "first_name", "full_name",
         "full_key", "parts_key", "weekly_total", "reg_hours", "ot_hours", "issue",

@@ -7,6 +7,14 @@ lag-based run starts, strptime instead of regex parts) so that the two check
 each other.
 """
 
+# Check time text to timestamp: ISO seconds or US 12-hour minutes, else null.
+CHECK_TS_EXPR = """CASE
+      WHEN regexp_full_match(trim(check_time), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(trim(check_time), '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(trim(check_time), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} (AM|PM)')
+        THEN try_strptime(trim(check_time), '%m/%d/%Y %I:%M %p')
+    END"""
+
 CURRENT_PUNCHES_CTE = """
 current_punches AS (
   SELECT punch_id, src_file, src_row, warehouse_no, group_name, employee_no, agency,
@@ -18,12 +26,7 @@ current_punches AS (
 
 PARSED_PUNCHES_CTE = CURRENT_PUNCHES_CTE + """,
 parsed AS (
-  SELECT *, CASE
-      WHEN regexp_full_match(trim(check_time), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-        THEN try_strptime(trim(check_time), '%Y-%m-%d %H:%M:%S')
-      WHEN regexp_full_match(trim(check_time), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} (AM|PM)')
-        THEN try_strptime(trim(check_time), '%m/%d/%Y %I:%M %p')
-    END AS check_ts
+  SELECT *, """ + CHECK_TS_EXPR + """ AS check_ts
   FROM current_punches
 ),
 located AS (
