@@ -83,10 +83,13 @@ report AS (
   SELECT period, building, 1, agency, NULL, NULL, NULL, NULL, NULL, NULL, weekly_total,
          reg_hours, ot_hours, NULL, NULL, NULL, salary, bonus, payable, NULL, NULL FROM subtotals
   UNION ALL
-  SELECT period, building, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL, sum(weekly_total),
-         sum(reg_hours), sum(ot_hours), NULL, NULL, NULL, sum(salary), sum(bonus), sum(payable),
-         NULL, NULL
-  FROM subtotals GROUP BY period, building
+  SELECT r.period, r.building, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         coalesce(sum(s.weekly_total), 0), coalesce(sum(s.reg_hours), 0),
+         coalesce(sum(s.ot_hours), 0), NULL, NULL, NULL, coalesce(sum(s.salary), 0),
+         coalesce(sum(s.bonus), 0), coalesce(sum(s.payable), 0), NULL, NULL
+  FROM (SELECT DISTINCT period, building FROM east) r
+  LEFT JOIN subtotals s ON s.period = r.period AND s.building IS NOT DISTINCT FROM r.building
+  GROUP BY r.period, r.building
 )
 SELECT period, building,
        CAST(row_number() OVER (PARTITION BY period, building ORDER BY row_kind = 2,
@@ -138,10 +141,12 @@ report AS (
   SELECT period, 1, building, NULL, NULL, NULL, NULL, NULL, NULL, NULL, weekly_total, reg_hours,
          ot_hours, NULL, NULL, NULL, NULL, NULL, salary, bill, NULL, NULL FROM subtotals
   UNION ALL
-  SELECT period, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, sum(weekly_total),
-         sum(reg_hours), sum(ot_hours), NULL, NULL, NULL, NULL, NULL, sum(salary),
-         CAST(sum(bill) AS DECIMAL(18,2)), NULL, NULL
-  FROM subtotals GROUP BY period
+  SELECT r.period, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         coalesce(sum(s.weekly_total), 0), coalesce(sum(s.reg_hours), 0),
+         coalesce(sum(s.ot_hours), 0), NULL, NULL, NULL, NULL, NULL, coalesce(sum(s.salary), 0),
+         CAST(coalesce(sum(s.bill), 0) AS DECIMAL(18,2)), NULL, NULL
+  FROM (SELECT DISTINCT period FROM rounded) r LEFT JOIN subtotals s ON s.period = r.period
+  GROUP BY r.period
 )
 SELECT period,
        CAST(row_number() OVER (PARTITION BY period ORDER BY row_kind = 2,

@@ -51,7 +51,7 @@ def run_punch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     the written table."""
     t = PayrollTables(spark, base_dir)
     good, bad = ingest_punches(t.punches, t.site_map)
-    root = job_dir(spark, "punch_ingest")
+    root = job_dir(spark, "punch_ingest", base_dir)
     write_partitioned(good, os.path.join(root, "punches"), ["period"])
     bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
     return spark.read.parquet(os.path.join(root, "punches")).select(*INGESTED_PUNCH_COLUMNS)
@@ -85,7 +85,7 @@ def run_timesheet_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load timesheets into a week-partitioned table; flagged lines are also
     written to their own report."""
     out = ingest_timesheets(PayrollTables(spark, base_dir).timesheets)
-    root = job_dir(spark, "timesheet_ingest")
+    root = job_dir(spark, "timesheet_ingest", base_dir)
     write_partitioned(out, os.path.join(root, "timesheets"), ["period"])
     table = spark.read.parquet(os.path.join(root, "timesheets"))
     table.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(
@@ -117,7 +117,7 @@ def ingest_rate_card(rate_card: DataFrame) -> DataFrame:
 def run_rate_card_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed rate table and the quarantine of entries with issues."""
     out = ingest_rate_card(PayrollTables(spark, base_dir).rate_card)
-    root = job_dir(spark, "rate_card_ingest")
+    root = job_dir(spark, "rate_card_ingest", base_dir)
     out.write.mode("overwrite").parquet(os.path.join(root, "rates"))
     table = spark.read.parquet(os.path.join(root, "rates"))
     table.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(
@@ -161,7 +161,7 @@ def run_punch_correction_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 
     All export days are applied as one batch write (any grouping gives the
     same log); the current table is then compacted from the log."""
-    root = job_dir(spark, "punch_correction_upsert")
+    root = job_dir(spark, "punch_correction_upsert", base_dir)
     versions_path = os.path.join(root, "versions")
     apply_punch_batch(PayrollTables(spark, base_dir).punches, versions_path)
     versions = spark.read.parquet(versions_path)
@@ -251,7 +251,7 @@ def run_incremental_week_rebill(spark: SparkSession, base_dir: str,
         monday = F.trunc(F.to_date(F.max("exported_at")), "week")
         cutoff = punches.agg(F.date_format(F.date_sub(monday, 21), "yyyy-MM-dd")).first()[0]
     cutoff = F.lit(str(cutoff)).cast("timestamp_ntz")
-    root = job_dir(spark, "incremental_week_rebill")
+    root = job_dir(spark, "incremental_week_rebill", base_dir)
     table_path = os.path.join(root, "weekly_hours")
     before = H.west_weekly_hours(P.usable_punches(punches.where(F.col("exported_at") < cutoff),
                                                   t.site_map))

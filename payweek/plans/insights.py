@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from payweek.functions.text import clean_text
 from payweek.operators import punches as P
 from payweek.operators.pricing import join_rates_by_employee, rate_entries, timesheet_lines
-from payweek.operators.reports import subtotal_rows, total_rows
+from payweek.operators.reports import group_sums, total_rows
 from payweek.plans import east, west
 from payweek.sources.tables import PayrollTables
 
@@ -109,8 +109,9 @@ def hours_reconciliation(east_details: DataFrame, west_details: DataFrame,
     measures = {"reg_hours": None, "ot_hours": None}
 
     def summary(details, report_keys):
-        subs = subtotal_rows(details, report_keys, "agency", measures)
-        tots = total_rows(subs, report_keys, measures)
+        sums = group_sums(details, report_keys, "agency", measures)
+        subs = sums.where(F.col("agency").isNotNull())
+        tots = total_rows(sums, report_keys, "agency", measures)
         hours = F.col("reg_hours") + F.col("ot_hours")
         s = subs.groupBy("period").agg(_sum0(hours).alias("subtotal_hours"))
         t = tots.groupBy("period").agg(_sum0(hours).alias("total_hours"))

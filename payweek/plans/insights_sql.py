@@ -91,9 +91,13 @@ east_sub AS (
   FROM east WHERE agency IS NOT NULL GROUP BY ALL
 ),
 rec AS (
-  SELECT 'east' AS report, period, sum(reg_hours + ot_hours) AS subtotal_hours FROM east_sub GROUP BY period
+  SELECT 'east' AS report, p.period, coalesce(sum(s.reg_hours + s.ot_hours), 0.0) AS subtotal_hours
+  FROM (SELECT DISTINCT period FROM east) p LEFT JOIN east_sub s ON s.period = p.period
+  GROUP BY p.period
   UNION ALL
-  SELECT 'west', period, sum(reg_hours + ot_hours) FROM subtotals GROUP BY period
+  SELECT 'west', p.period, coalesce(sum(s.reg_hours + s.ot_hours), 0.0)
+  FROM (SELECT DISTINCT period FROM details) p LEFT JOIN subtotals s ON s.period = p.period
+  GROUP BY p.period
 ),
 src AS (
   SELECT 'east' AS report, period, sum(reg_hours + coalesce(ot_hours, 0.0)) AS source_hours
@@ -124,3 +128,33 @@ SELECT period, building, count(*) AS late_records, sum(all_time) AS late_hours,
 FROM located
 WHERE check_ts IS NOT NULL AND exported_at > CAST(work_date + INTERVAL 7 DAY AS TIMESTAMP)
 GROUP BY ALL"""
+
+# The west details over the first export of every record: the same pipeline
+# with the earliest export kept per punch_id.
+_FIRST_DETAILS_CTE = WEST_DETAILS_CTE.replace(
+    "ORDER BY exported_at DESC", "ORDER BY exported_at ASC")
+
+CORRECTION_IMPACT_SQL = "WITH first_run AS (WITH" + _FIRST_DETAILS_CTE + """
+  SELECT period, agency, coalesce(sum(payable), 0.0) AS payable
+  FROM details WHERE agency IS NOT NULL GROUP BY ALL),
+current_run AS (WITH""" + WEST_DETAILS_CTE + """
+  SELECT period, agency, coalesce(sum(payable), 0.0) AS payable
+  FROM details WHERE agency IS NOT NULL GROUP BY ALL),
+corrected AS (WITH""" + PARSED_PUNCHES_CTE + """
+  SELECT period, agency, count(*) AS corrected_records FROM located
+  WHERE agency IS NOT NULL AND period IS NOT NULL
+    AND punch_id IN (SELECT punch_id FROM punches GROUP BY punch_id
+                     HAVING count(DISTINCT exported_at) >= 2)
+  GROUP BY ALL),
+keys AS (SELECT period, agency FROM first_run UNION SELECT period, agency FROM current_run
+         UNION SELECT period, agency FROM corrected)
+SELECT k.period, k.agency, coalesce(f.payable, 0.0) AS first_payable,
+       coalesce(c.payable, 0.0) AS current_payable,
+       coalesce(c.payable, 0.0) - coalesce(f.payable, 0.0) AS delta,
+       coalesce(r.corrected_records, 0) AS corrected_records
+FROM keys k
+LEFT JOIN first_run f ON k.period = f.period AND k.agency = f.agency
+LEFT JOIN current_run c ON k.period = c.period AND k.agency = c.agency
+LEFT JOIN corrected r ON k.period = r.period AND k.agency = r.agency
+WHERE abs(coalesce(c.payable, 0.0) - coalesce(f.payable, 0.0)) > 1e-6
+   OR coalesce(r.corrected_records, 0) > 0"""

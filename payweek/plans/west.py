@@ -65,7 +65,7 @@ def agency_subtotals(details: DataFrame) -> DataFrame:
 
 def grand_total(subtotals: DataFrame) -> DataFrame:
     """Per period, the sum of that period's agency subtotal rows."""
-    return total_rows(subtotals, ["period"], WEST_MEASURES).drop("row_kind")
+    return total_rows(subtotals, ["period"], "agency", WEST_MEASURES).drop("row_kind")
 
 
 def seventh_day_workers(split: DataFrame) -> DataFrame:

@@ -179,9 +179,12 @@ report AS (
   SELECT period, 1, NULL, NULL, agency, NULL, NULL, NULL, NULL, NULL, NULL, weekly_total,
          reg_hours, ot_hours, NULL, NULL, NULL, salary, bonus, payable FROM subtotals
   UNION ALL
-  SELECT period, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, sum(weekly_total),
-         sum(reg_hours), sum(ot_hours), NULL, NULL, NULL, sum(salary), sum(bonus), sum(payable)
-  FROM subtotals GROUP BY period
+  SELECT r.period, 2, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         coalesce(sum(s.weekly_total), 0), coalesce(sum(s.reg_hours), 0),
+         coalesce(sum(s.ot_hours), 0), NULL, NULL, NULL, coalesce(sum(s.salary), 0),
+         coalesce(sum(s.bonus), 0), coalesce(sum(s.payable), 0)
+  FROM (SELECT DISTINCT period FROM details) r LEFT JOIN subtotals s ON s.period = r.period
+  GROUP BY r.period
 )
 SELECT period,
        CAST(row_number() OVER (PARTITION BY period ORDER BY row_kind = 2,

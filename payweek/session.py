@@ -68,9 +68,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return directory
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared state folder for one job's files."""
-    return os.path.join(state_dir(spark), *parts)
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder of one job's tables and state for one input folder, under
+    the shared state folder.  Separate inputs get separate folders, so
+    partitions written for one input never show up in another's table."""
+    return os.path.join(state_dir(spark), job, source_tag(base_dir))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

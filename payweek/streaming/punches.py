@@ -24,7 +24,7 @@ from payweek.functions.clock import parse_check_time, week_start
 from payweek.operators import hours as H
 from payweek.operators import punches as P
 from payweek.operators.joins import broadcast_if_small
-from payweek.session import job_dir, path_exists, source_tag
+from payweek.session import job_dir, path_exists
 
 # Units of recomputation: a week and a hash bucket of the badge number, so a
 # late correction rebuilds only a slice of one week.
@@ -202,7 +202,7 @@ def run_weekly_hours_stream(spark: SparkSession, punches: DataFrame, site_map: D
 # ---- jobs over a folder of tables ----------------------------------------
 
 def _stream_root(spark: SparkSession, job: str, base_dir: str) -> str:
-    return job_dir(spark, job, source_tag(base_dir))
+    return job_dir(spark, job, base_dir)
 
 
 def run_punch_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payweek.operators.pricing import timesheet_lines
-from payweek.session import job_dir, source_tag
+from payweek.session import job_dir
 from payweek.streaming.punches import read_table_stream
 
 
@@ -34,7 +34,7 @@ def run_timesheet_stream_agency_totals(spark: SparkSession, base_dir: str) -> Da
     The file source's checkpoint records every workbook taken, and the
     aggregation state is checkpointed with it, so each workbook counts once
     across restarts; each batch rewrites the (small) totals table whole."""
-    root = job_dir(spark, "timesheet_stream_agency_totals", source_tag(base_dir))
+    root = job_dir(spark, "timesheet_stream_agency_totals", base_dir)
     out = os.path.join(root, "totals")
     q = (agency_totals(read_table_stream(spark, base_dir, "timesheets"))
          .writeStream.outputMode("complete")
