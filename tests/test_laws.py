@@ -49,6 +49,16 @@ def test_incremental_rebill_equals_full_recompute(spark, tables):
     assert not differences(spark.read.parquet(table_path).select(*WEEK_COLUMNS).toPandas(), full)
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_ingest_reruns_leave_the_same_tables(spark, tables):
+    base = data_dir(tables)
+    for job in (ingest.run_punch_ingest, ingest.run_timesheet_ingest, ingest.run_rate_card_ingest,
+                ingest.run_punch_correction_upsert):
+        first = job(spark, base).toPandas()
+        again = job(spark, base).toPandas()
+        assert not differences(again, first)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_upsert_is_the_same_for_any_batch_order(spark, tables, tmp_path):
     base = data_dir(tables)
