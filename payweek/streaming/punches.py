@@ -27,10 +27,17 @@ from payweek.operators.joins import broadcast_if_small
 from payweek.session import job_dir, path_exists
 
 # Units of recomputation: a week and a hash bucket of the badge number, so a
-# late correction rebuilds only a slice of one week.
+# late correction rebuilds only a slice of one week.  The default suits small
+# inputs; a large deployment passes more buckets (the same number for the
+# life of a checkpoint, as the state records the buckets used).
 UNIT_BUCKETS = 8
 UNIT = ["period", "bucket"]
 
+# Columns of the overtime alerts (also when none has been raised yet).
+ALERT_SCHEMA = ("period date, employee_no bigint, agency string, building string, "
+                "group_name string, last_name string, first_name string, weekly_total double, "
+                "reg_hours double, ot_hours double, alert_batch bigint")
+
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,14 +91,14 @@ def run_file_stream(query_df: DataFrame, out_dir: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_versions(punches: DataFrame) -> DataFrame:
+def latest_versions(punches: DataFrame, buckets: int = UNIT_BUCKETS) -> DataFrame:
     """Streaming aggregate per punch_id: its latest version and every unit
     (week, badge bucket) any of its versions has been placed in.
 
     Emitted in update mode, so each micro-batch yields the touched records
     with enough history to retract them from units they have left."""
     parsed = with_stream_check_time(punches)
-    bucket = F.pmod(F.xxhash64("employee_no"), F.lit(UNIT_BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64("employee_no"), F.lit(buckets)).cast("int")
     placed = parsed.withColumn("bucket", bucket)
     unit = F.when(F.col("period").isNotNull(), F.struct("period", "bucket"))
     row = F.struct(*[F.col(c) for c in P.PUNCH_COLUMNS if c != "punch_id"],
@@ -115,7 +122,8 @@ class WeeklyHoursSink:
     touched units from the log.  Rewriting a batch's own partitions makes a
     replayed batch harmless."""
 
-    def __init__(self, root: str, site_map: DataFrame):
+    def __init__(self, root: str, site_map: DataFrame, buckets: int = UNIT_BUCKETS):
+        self.buckets = buckets
         self.root = root
         self.site_map = site_map
         self.log = os.path.join(root, "log")
@@ -170,7 +178,7 @@ class WeeklyHoursSink:
                   .withColumn("hours", P.nan_to_null("all_time")))
         weeks = (H.west_weekly_hours(usable)
                  .withColumn("bucket", F.pmod(F.xxhash64("employee_no"),
-                                              F.lit(UNIT_BUCKETS)).cast("int")))
+                                              F.lit(self.buckets)).cast("int")))
         staged = os.path.join(self.root, "staging", f"epoch={epoch}")
         weeks.write.mode("overwrite").parquet(staged)
         weeks = spark.read.parquet(staged)
@@ -190,11 +198,11 @@ class WeeklyHoursSink:
 
 
 def run_weekly_hours_stream(spark: SparkSession, punches: DataFrame, site_map: DataFrame,
-                            root: str) -> None:
+                            root: str, buckets: int = UNIT_BUCKETS) -> None:
     """Run the weekly-hours stream over the available exports."""
-    q = (latest_versions(punches).writeStream.outputMode("update")
+    q = (latest_versions(punches, buckets).writeStream.outputMode("update")
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .foreachBatch(WeeklyHoursSink(root, site_map))
+         .foreachBatch(WeeklyHoursSink(root, site_map, buckets))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -246,7 +254,7 @@ def run_punch_stream_overtime_alerts(spark: SparkSession, base_dir: str) -> Data
     root = _weekly_stream_root(spark, base_dir)
     alerts = os.path.join(root, "alerts")
     if not path_exists(spark, alerts):
-        return spark.createDataFrame([], "period date, employee_no bigint")
+        return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.parquet(alerts).select(
         *H.WORKER_KEY, "weekly_total", "reg_hours", "ot_hours",
-        F.col("epoch").alias("alert_batch"))
+        F.col("epoch").cast("long").alias("alert_batch"))
