@@ -63,15 +63,6 @@ def state_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``checkpoint()`` use the configured shared folder."""
-    directory = state_dir(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(directory)
-    return directory
-
-
 def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     """The folder of one job's tables and state for one input folder, under
     the shared state folder.  Separate inputs get separate folders, so
