@@ -255,7 +255,11 @@ def run_incremental_week_rebill(spark: SparkSession, base_dir: str,
     table_path = os.path.join(root, "weekly_hours")
     before = H.west_weekly_hours(P.usable_punches(punches.where(F.col("exported_at") < cutoff),
                                                   t.site_map))
-    write_partitioned(before, table_path, ["period"])
+    # The state before the new exports replaces the table whole (a partition
+    # overwrite could keep weeks of an earlier run); the changes are then
+    # applied in place.
+    (before.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("period").parquet(table_path))
     changes = rebill_after_cutoff(punches, t.site_map, cutoff)
     changes.write.mode("overwrite").parquet(os.path.join(root, "changes"))
     changes = spark.read.parquet(os.path.join(root, "changes"))

@@ -43,6 +43,8 @@ def test_incremental_rebill_equals_full_recompute(spark, tables):
     full = west.run_west_weekly_hours(spark, base).select(*WEEK_COLUMNS).toPandas()
     updated = spark.read.parquet(table_path).select(*WEEK_COLUMNS).toPandas()
     assert not differences(updated, full)
+    # A run with another cutoff in between leaves nothing of its own behind.
+    ingest.run_incremental_week_rebill(spark, base, f"{days[len(days) // 4]} 00:00:00")
     # A rerun (as after a stop) leaves the same table and reports the same changes.
     again = ingest.run_incremental_week_rebill(spark, base, cutoff).toPandas()
     assert not differences(again, changes)
