@@ -12,12 +12,9 @@ a lost executor costs one round's work at most.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, functions as F
 
-from payweek.session import state_dir
+from payweek.scratch import RunTables
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -45,33 +42,29 @@ def small_star(edges: DataFrame) -> DataFrame:
             .select("u", F.col("m").alias("v")))
 
 
-def _fixed(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free checksum of the edges; equal edge sets have equal ones."""
+    digest = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(digest)).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` has long columns u and v (one row per link, either
     direction).  Returns one row per node on any edge with ``label``, the
-    smallest node of its component."""
-    spark = edges.sparkSession
-    run = os.path.join(state_dir(spark), "components", uuid.uuid4().hex)
-    current = _fixed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(),
-                     os.path.join(run, "round-0"))
-    nodes = _fixed(_symmetric(edges.select("u", "v")).select("u").distinct(),
-                   os.path.join(run, "nodes"))
-    step = 0
-    while True:
+    smallest node of its component.  A node linked only to itself is its own
+    component."""
+    run = RunTables(edges.sparkSession, "components")
+    links = run.fixed(edges.select("u", "v").distinct(), "links")
+    current, state, step = links.where("u != v"), None, 0
+    while state != (state := _fingerprint(current)) and state[0]:
         step += 1
-        nxt = small_star(large_star(current).distinct()).distinct()
-        nxt = _fixed(nxt, os.path.join(run, f"round-{step}"))
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if not changed:
-            break
+        current = run.fixed(small_star(large_star(current).distinct()).distinct(), f"round-{step}")
+        run.drop(f"round-{step - 1}")
     # Converged edges form stars: each node links to its component's minimum.
-    label = (_symmetric(current).groupBy("u")
-             .agg(F.least(F.min("v"), F.first("u")).alias("label")))
-    return (nodes.join(label, "u", "left")
-            .select(F.col("u").alias("node"), F.coalesce("label", "u").alias("label")))
+    alone = links.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("label"))
+    stars = current.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    centres = current.select(F.col("v").alias("node"), F.col("v").alias("label"))
+    labels = stars.unionByName(centres).unionByName(alone).groupBy("node").agg(F.min("label").alias("label"))
+    result = run.fixed(labels, "labels")
+    run.drop("links", f"round-{step}")
+    return result
