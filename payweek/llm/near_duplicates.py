@@ -39,8 +39,10 @@ from payweek.scratch import RunTables
 
 #: Length of the table of frequent shingles: at most this many 8-byte hashes are broadcast.
 FREQUENT = 1 << 16
-#: Share of a batch's texts from which it reports a shingle as frequent.
+#: Share of a block's texts from which it reports a shingle as frequent.
 FREQUENT_SHARE = 0.01
+#: Shingles that a worker holds before it passes a block of texts on.
+BLOCK = 1_000_000
 #: Rank of the frequent shingles: after all others.
 LAST = 2**31 - 1
 #: Shingles of one part of a group, 8 bytes each.
@@ -66,24 +68,37 @@ def counted(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sorted_values[at], np.diff(np.append(at, len(sorted_values)))
 
 
+def blocks(column: pa.Array, words: int) -> Iterator[tuple[list[int], list[int | None], dict[int, np.ndarray]]]:
+    """Set sizes, classes and distinct sets of consecutive texts."""
+    sizes, classes, sets, waiting = [], [], {}, 0
+    for _, own in shingle_sets(column, words):
+        sizes.append(len(own))
+        classes.append(set_class(own) if len(own) else None)
+        if len(own) and classes[-1] not in sets:
+            sets[classes[-1]] = own
+            waiting += len(own)
+        if waiting > BLOCK:
+            yield sizes, classes, sets
+            sizes, classes, sets, waiting = [], [], {}, 0
+    yield sizes, classes, sets
+
+
 def summaries(words: int):
     """Rows (doc_id, n_shingles, class, false) of the documents, and rows
-    (null, texts, shingle, true) of the shingles frequent in the batch."""
+    (null, texts, shingle, true) of the shingles frequent in a block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, sets = [], [], {}
-            for _, own in shingle_sets(batch.column(1), words):
-                sizes.append(len(own))
-                classes.append(set_class(own) if len(own) else None)
-                if len(own):
-                    sets[classes[-1]] = own
-            held, texts = counted(np.sort(np.concatenate([np.zeros(0, np.int64), *sets.values()])))
-            often = texts >= max(20, FREQUENT_SHARE * len(sets))
-            yield pa.record_batch({
-                "doc_id": pa.concat_arrays([batch.column(0), pa.nulls(int(often.sum()), batch.column(0).type)]),
-                "n_shingles": pa.array(np.concatenate([np.array(sizes, np.int64), texts[often]])),
-                "class": pa.array([*classes, *held[often].tolist()], pa.int64()),
-                "frequent": np.arange(len(sizes) + int(often.sum())) >= len(sizes)})
+            at = 0
+            for sizes, classes, sets in blocks(batch.column(1), words):
+                held, texts = counted(np.sort(np.concatenate([np.zeros(0, np.int64), *sets.values()])))
+                often = texts >= max(20, FREQUENT_SHARE * len(sets))
+                ids = batch.column(0).slice(at, len(sizes))
+                at += len(sizes)
+                yield pa.record_batch({
+                    "doc_id": pa.concat_arrays([ids, pa.nulls(int(often.sum()), ids.type)]),
+                    "n_shingles": pa.array(np.concatenate([np.array(sizes, np.int64), texts[often]])),
+                    "class": pa.array([*classes, *held[often].tolist()], pa.int64()),
+                    "frequent": np.arange(len(sizes) + int(often.sum())) >= len(sizes)})
     return run
 
 
@@ -130,17 +145,9 @@ def by_shingle(words: int, parts: int, frequent: np.ndarray):
     class instead: nothing needs to be counted for them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets: dict[int, np.ndarray] = {}
-            waiting = 0
-            for _, own in shingle_sets(batch.column(0), words):
-                if len(own) and (name := set_class(own)) not in sets:
-                    sets[name] = own
-                    waiting += len(own)
-                if waiting > GROUP_SHINGLES:
+            for _, _, sets in blocks(batch.column(0), words):
+                if sets:
                     yield block(sets)
-                    sets, waiting = {}, 0
-            if sets:
-                yield block(sets)
 
     def block(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(x) for x in sets.values()])
