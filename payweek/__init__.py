@@ -8,8 +8,7 @@ and keeps the arithmetic inside whole-stage code generation.
 
 Sub-packages:
 
-* ``sources``    - declared-schema readers for the four input tables and the
-                   workbook (xlsx) reader/writer used for bulk ingest/export.
+* ``sources``    - declared-schema readers for the four input tables.
 * ``functions``  - Column helpers: name keys, currency text, check-in time
                    parsing, cent rounding, overtime arithmetic.
 * ``operators``  - reusable DataFrame -> DataFrame steps: current punches,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from payweek.functions.text import trim_all
+
 # The two layouts time clocks export: 24-hour ISO-like and US 12-hour.
 ISO_LAYOUT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 US_LAYOUT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}) (AM|PM)$"
@@ -20,7 +22,7 @@ def parse_check_time(raw: Column) -> Column:
     Valid text, once trimmed, is exactly ``YYYY-MM-DD HH:MM:SS`` (24-hour) or
     ``MM/DD/YYYY HH:MM AM|PM`` (12-hour, hour 01-12) and names a real date
     and time; impossible dates such as 2024-02-30 are rejected."""
-    text = F.trim(raw)
+    text = trim_all(raw)
     iso = F.try_make_timestamp_ntz(
         _part(text, ISO_LAYOUT, 1), _part(text, ISO_LAYOUT, 2),
         _part(text, ISO_LAYOUT, 3), _part(text, ISO_LAYOUT, 4),
@@ -31,7 +33,7 @@ def parse_check_time(raw: Column) -> Column:
     us = F.try_make_timestamp_ntz(
         _part(text, US_LAYOUT, 3), _part(text, US_LAYOUT, 1),
         _part(text, US_LAYOUT, 2), hour24, _part(text, US_LAYOUT, 5), F.lit(0))
-    return (F.when(text.rlike(ISO_LAYOUT), iso)
+    return (F.when(text.rlike(ISO_LAYOUT) & (_part(text, ISO_LAYOUT, 6) < 60), iso)
             .when(text.rlike(US_LAYOUT) & hour12.between(1, 12), us))
 
 

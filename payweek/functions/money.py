@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from payweek.functions.text import trim_all
+
 # A plain decimal number once '$' and ',' are gone: digits with an optional
 # fraction and sign, no exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -14,7 +16,7 @@ OVERTIME_FACTOR = 1.5
 
 def currency_digits(text: Column) -> Column:
     """Text of a currency cell with every '$' and ',' removed, trimmed."""
-    return F.trim(F.regexp_replace(text, r"[$,]", ""))
+    return trim_all(F.regexp_replace(text, r"[$,]", ""))
 
 
 def currency_parsed(text: Column) -> Column:

@@ -18,7 +18,16 @@ def name_key_from_parts(first: Column, last: Column) -> Column:
     return name_key(F.concat(first, last))
 
 
+#: White space around typed values: ASCII, the file separators and no-break spaces.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
+
+
+def trim_all(value: Column) -> Column:
+    """Text without surrounding white space of any kind (``trim`` removes spaces only)."""
+    return F.btrim(value, F.lit(WHITE_SPACE))
+
+
 def clean_text(value: Column) -> Column:
     """Trimmed, lower-cased text, for values compared without case or
     surrounding white space (agency names typed by different sites)."""
-    return F.lower(F.trim(value))
+    return F.lower(trim_all(value))

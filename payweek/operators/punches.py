@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from payweek.functions.clock import parse_check_time, week_start
-from payweek.operators.joins import broadcast_if_small
 
 PUNCH_COLUMNS = ["punch_id", "src_file", "src_row", "warehouse_no", "group_name",
                  "employee_no", "agency", "last_name", "first_name", "check_time",
@@ -21,7 +20,8 @@ def nan_to_null(col: str) -> F.Column:
     return F.when(~F.isnan(F.col(col)), F.col(col))
 
 
-def current_punches(punches: DataFrame, latest: bool = True) -> DataFrame:
+def current_punches(punches: DataFrame, latest: bool = True,
+                    columns: list[str] = PUNCH_COLUMNS) -> DataFrame:
     """One row per punch_id: the export with the greatest ``exported_at``
     (or the smallest with ``latest=False``).
 
@@ -29,16 +29,18 @@ def current_punches(punches: DataFrame, latest: bool = True) -> DataFrame:
     collapse.  This is a hash-partitioned aggregate on punch_id with partial
     aggregation before the shuffle, so repeated exports are merged map-side;
     a record id has only a handful of versions, so no key is hot.  NaN hours
-    become null; nothing else is filtered."""
-    others = [c for c in PUNCH_COLUMNS if c not in ("punch_id", "exported_at")]
+    become null; nothing else is filtered.  Only ``columns`` are read and
+    shuffled, beside the key."""
+    others = [c for c in columns if c not in ("punch_id", "exported_at")]
     pick = F.max_by if latest else F.min_by
     packed = F.struct(*[F.col(c) for c in others])
     agg = (punches.groupBy("punch_id")
            .agg(pick(packed, F.col("exported_at")).alias("_row"),
                 (F.max if latest else F.min)("exported_at").alias("exported_at")))
-    return agg.select(
-        "punch_id", *[F.col(f"_row.{c}").alias(c) for c in others], "exported_at"
-    ).withColumn("all_time", nan_to_null("all_time"))
+    row = {c: F.col(f"_row.{c}") for c in others}
+    if "all_time" in row:
+        row["all_time"] = F.when(~F.isnan(row["all_time"]), row["all_time"])
+    return agg.select("punch_id", *[value.alias(c) for c, value in row.items()], "exported_at")
 
 
 def with_check_time(punches: DataFrame) -> DataFrame:
@@ -56,10 +58,10 @@ def with_site(punches: DataFrame, site_map: DataFrame,
     """Add the building and region of the exactly equal warehouse code.
 
     Matching is exact (case and spaces matter); unknown or null codes get
-    nulls.  The site map has one row per code, so no punch repeats; it is
-    broadcast after its size is checked."""
+    nulls.  The site map has one row per code, so no punch repeats; Spark
+    broadcasts it while it is below its size threshold."""
     sites = site_map.select("warehouse_no", *cols)
-    return punches.join(broadcast_if_small(sites), "warehouse_no", "left")
+    return punches.join(sites, "warehouse_no", "left")
 
 
 def unbillable_reason() -> F.Column:

@@ -16,7 +16,8 @@ from payweek.functions import money
 from payweek.operators import hours as H
 from payweek.operators import punches as P
 from payweek.operators.pricing import marked_up_rates, rate_entries, timesheet_lines
-from payweek.session import job_dir
+from payweek.scratch import RunTables
+from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
 
 INGESTED_PUNCH_COLUMNS = ["punch_id", "period", "work_date", "check_ts", "warehouse_no",
@@ -26,10 +27,29 @@ INGESTED_PUNCH_COLUMNS = ["punch_id", "period", "work_date", "check_ts", "wareho
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_whole(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the whole table, partitions that have no rows any more too."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def replace_units(df: DataFrame, units: DataFrame, path: str) -> None:
+    """Replace the partitions named in ``units``.  One without rows in ``df``
+    gets a blank row instead, so that its old rows go; ``filled`` hides it."""
+    keys = units.columns
+    blank = units.distinct().join(df.select(*keys), keys, "left_anti")
+    write_partitioned(df.unionByName(blank, allowMissingColumns=True), path, keys)
+
+
+def filled(table: DataFrame) -> DataFrame:
+    """Worker-weeks of a table written by ``replace_units``; each has a badge number."""
+    return table.where(F.col("employee_no").isNotNull())
+
+
 # ---- punches -------------------------------------------------------------
 
 def ingest_punches(punches: DataFrame, site_map: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +72,7 @@ def run_punch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     t = PayrollTables(spark, base_dir)
     good, bad = ingest_punches(t.punches, t.site_map)
     root = job_dir(spark, "punch_ingest", base_dir)
-    write_partitioned(good, os.path.join(root, "punches"), ["period"])
+    write_whole(good, os.path.join(root, "punches"), ["period"])
     bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
     return spark.read.parquet(os.path.join(root, "punches")).select(*INGESTED_PUNCH_COLUMNS)
 
@@ -86,7 +106,7 @@ def run_timesheet_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     written to their own report."""
     out = ingest_timesheets(PayrollTables(spark, base_dir).timesheets)
     root = job_dir(spark, "timesheet_ingest", base_dir)
-    write_partitioned(out, os.path.join(root, "timesheets"), ["period"])
+    write_whole(out, os.path.join(root, "timesheets"), ["period"])
     table = spark.read.parquet(os.path.join(root, "timesheets"))
     table.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(
         os.path.join(root, "flagged"))
@@ -130,12 +150,18 @@ def run_rate_card_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_punch_batch(batch: DataFrame, versions_path: str) -> None:
     """Record one batch of punch exports in the version log.
 
-    The log is partitioned by export day and each batch overwrites only its
-    days, with repeats inside the batch collapsed; applying a batch twice,
-    or batches in any order, leaves the same log."""
-    rows = (batch.dropDuplicates(["punch_id", "exported_at"])
-            .withColumn("export_day", F.to_date("exported_at")))
-    write_partitioned(rows, versions_path, ["export_day"])
+    The log is partitioned by export day; a batch is merged with what its
+    days already hold and rewrites only them.  A day may arrive in parts, and
+    applying a batch twice, or batches in any order, leaves the same log."""
+    spark = batch.sparkSession
+    run = RunTables(spark, "punch-batches")
+    rows = run.fixed(batch.withColumn("export_day", F.to_date("exported_at")), "batch")
+    if path_exists(spark, versions_path):
+        held = spark.read.schema(rows.schema).parquet(versions_path)
+        rows = rows.unionByName(held.join(rows.select("export_day").distinct(), "export_day", "left_semi"))
+    merged = run.fixed(rows.dropDuplicates(["punch_id", "exported_at"]), "merged")
+    write_partitioned(merged, versions_path, ["export_day"])
+    run.drop("batch", "merged")
 
 
 def current_from_versions(versions: DataFrame) -> DataFrame:
@@ -229,7 +255,7 @@ def apply_week_changes(table_path: str, changes: DataFrame, staging_path: str) -
     partition overwrite (both steps are idempotent, so a restart repeats
     them with the same result)."""
     spark = changes.sparkSession
-    table = spark.read.parquet(table_path)
+    table = filled(spark.read.parquet(table_path))
     periods = changes.select("period").distinct()
     keep = (table.join(periods, "period", "left_semi")
             .join(changes.select(*H.WORKER_KEY), H.WORKER_KEY, "left_anti"))
@@ -237,7 +263,7 @@ def apply_week_changes(table_path: str, changes: DataFrame, staging_path: str) -
                 .select(*H.WORKER_KEY, *WEEK_MEASURES))
     (keep.unionByName(new_rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("period").parquet(staging_path))
-    write_partitioned(spark.read.parquet(staging_path), table_path, ["period"])
+    replace_units(spark.read.schema(table.schema).parquet(staging_path), periods, table_path)
 
 
 def run_incremental_week_rebill(spark: SparkSession, base_dir: str,

@@ -193,8 +193,7 @@ def late_punch_report(classified: DataFrame, lag_days: int = 7) -> DataFrame:
 def approx_distinct_workers(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct badges per agency and week.
 
-    With a 1% relative standard deviation the estimate stays well inside 5%,
-    and small counts are exact in the sketch's sparse mode."""
+    With a 1% relative standard deviation the estimate stays well inside 5%."""
     return (parsed.where(F.col("valid") & F.col("agency").isNotNull())
             .groupBy("period", "agency")
             .agg(F.approx_count_distinct("employee_no", rsd).cast("long").alias("workers")))
@@ -227,7 +226,7 @@ def correction_impact(punches: DataFrame, site_map: DataFrame, rate_card: DataFr
                  .agg(F.count(F.lit(1)).alias("corrected_records")))
     out = (payable(False, "first_payable")
            .join(payable(True, "current_payable"), ["period", "agency"], "full")
-           .join(corrected, ["period", "agency"], "full")
+           .join(corrected, ["period", "agency"], "left")
            .select("period", "agency",
                    F.coalesce("first_payable", F.lit(0.0)).alias("first_payable"),
                    F.coalesce("current_payable", F.lit(0.0)).alias("current_payable"),

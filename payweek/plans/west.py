@@ -3,6 +3,8 @@ invoice with daily, seventh-day and weekly overtime and agency subtotals."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payweek.functions import money
@@ -10,6 +12,9 @@ from payweek.operators import hours as H
 from payweek.operators import punches as P
 from payweek.operators.pricing import PRICE_RATE_COLS, join_rates_by_employee, price_hours
 from payweek.operators.reports import assemble_report, subtotal_rows, total_rows
+from payweek.operators.report_files import write_report_files
+from payweek.schemas import WEST_HEADERS
+from payweek.session import job_dir
 from payweek.sources.tables import PayrollTables
 
 WEST_MEASURES = {m: None for m in
@@ -120,14 +125,14 @@ def run_current_punches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_parse_check_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed check-in time, work date and week of every current punch."""
-    cur = P.with_check_time(P.current_punches(PayrollTables(spark, base_dir).punches))
+    cur = P.with_check_time(P.current_punches(PayrollTables(spark, base_dir).punches, columns=["check_time"]))
     return cur.select("punch_id", "check_ts", "work_date", "period", "valid")
 
 
 def run_site_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Building and region of every current punch's warehouse code."""
     t = PayrollTables(spark, base_dir)
-    cur = P.current_punches(t.punches).select("punch_id", "warehouse_no")
+    cur = P.current_punches(t.punches, columns=["warehouse_no"]).select("punch_id", "warehouse_no")
     return P.with_site(cur, t.site_map).select("punch_id", "warehouse_no", "building", "region")
 
 
@@ -189,8 +194,13 @@ def west_details_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_west_daily_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The west invoice of every period, in report order."""
-    return west_invoice(west_details_from(spark, base_dir))
+    """The west invoice of every period, in report order.  The job folder also
+    gets one file per report, and the punches that no invoice can hold, by reason."""
+    invoice = west_invoice(west_details_from(spark, base_dir))
+    root = job_dir(spark, "west_invoice", base_dir)
+    write_report_files(invoice, os.path.join(root, "reports"), ["period"], WEST_HEADERS)
+    run_unbillable_punches(spark, base_dir).write.mode("overwrite").parquet(os.path.join(root, "dropped_punches"))
+    return invoice
 
 
 def run_agency_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:

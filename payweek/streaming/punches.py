@@ -1,8 +1,8 @@
 """Structured Streaming over punch exports.
 
 * ``dedup_stream``          - pass each distinct (punch_id, exported_at) once.
-* ``late_punch_stream``     - set aside punches exported too long after
-                              their work date.
+* ``LateQuarantineSink``    - set aside punches exported too long after
+                              their work date and pass the others on.
 * ``WeeklyHoursSink``       - keep worker-week hours current as exports
                               (and corrections) arrive, raising an alert the
                               first time a worker-week reaches 40 regular
@@ -23,8 +23,10 @@ from payweek import schemas
 from payweek.functions.clock import parse_check_time, week_start
 from payweek.operators import hours as H
 from payweek.operators import punches as P
-from payweek.operators.joins import broadcast_if_small
+from payweek.plans.ingest import filled, replace_units
+from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
+from payweek.sources.tables import PayrollTables
 
 # Units of recomputation: a week and a hash bucket of the badge number, so a
 # late correction rebuilds only a slice of one week.  The default suits small
@@ -37,17 +39,18 @@ UNIT = ["period", "bucket"]
 ALERT_SCHEMA = ("period date, employee_no bigint, agency string, building string, "
                 "group_name string, last_name string, first_name string, weekly_total double, "
                 "reg_hours double, ot_hours double, alert_batch bigint")
+LATE_SCHEMA = "punch_id bigint, exported_at timestamp_ntz, work_date date, lag_days int, all_time double"
+ALERT_TABLE = ALERT_SCHEMA.replace("alert_batch", "epoch")
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one table (``<name>*.parquet`` files,
-    or ``<name>.parquet`` folders) under ``base_dir``."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """A stream of the Parquet files of one table under ``base_dir``: files
+    named ``<name>*.parquet``, and the part files of folders named so."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(os.path.join(base_dir, f"{name}*.parquet"))
 
 
 def with_stream_check_time(df: DataFrame) -> DataFrame:
@@ -57,29 +60,35 @@ def with_stream_check_time(df: DataFrame) -> DataFrame:
             .withColumn("period", week_start(F.col("work_date"))))
 
 
-def dedup_stream(punches: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Drop repeated export rows.  exported_at is part of the key and carries
-    the watermark, so the dedup state of an export is evicted once exports
-    ``delay`` later have been seen; a copy arriving later than that (a file
-    replayed weeks after it was first delivered) would be dropped as late."""
-    # Watermarks need a zoned timestamp; the zone-free exported_at stays the key.
-    return (punches.withColumn("_export_ts", F.col("exported_at").cast("timestamp"))
-            .withWatermark("_export_ts", delay)
-            .dropDuplicates(["punch_id", "exported_at", "_export_ts"])
-            .drop("_export_ts"))
+def dedup_stream(punches: DataFrame) -> DataFrame:
+    """Pass each distinct export (punch_id, exported_at) once, however late
+    its file arrives.  There is no watermark, which would drop first-time
+    exports older than it; the keys seen stay in the RocksDB state store."""
+    return punches.dropDuplicates(["punch_id", "exported_at"])
 
 
-def late_punch_stream(punches: DataFrame, lag_days: int = 14,
-                      delay: str = "30 days") -> DataFrame:
-    """Distinct exports whose exported_at is later than work_date + L days,
-    with the lag in whole days; invalid check times are not included."""
-    parsed = with_stream_check_time(dedup_stream(punches, delay))
-    deadline = F.to_timestamp_ntz(F.date_add("work_date", lag_days))
-    return (parsed.where(F.col("check_ts").isNotNull() & (F.col("exported_at") > deadline))
-            .select("punch_id", "exported_at", "work_date",
-                    F.date_diff(F.to_date("exported_at"), F.col("work_date"))
-                    .cast("int").alias("lag_days"),
-                    "all_time"))
+def is_late(lag_days: int) -> F.Column:
+    """Exported later than ``lag_days`` after the work date; false without a valid check time."""
+    return F.coalesce(F.col("exported_at") > F.to_timestamp_ntz(F.date_add("work_date", lag_days)), F.lit(False))
+
+
+class LateQuarantineSink:
+    """foreachBatch sink that sets late exports aside under ``late`` and
+    passes all others on under ``on_time``.  Each batch has its own folder in
+    both, which a repeated batch writes again."""
+
+    def __init__(self, root: str, lag_days: int):
+        self.root, self.lag_days = root, lag_days
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        run = RunTables(batch.sparkSession, "late-punches")
+        parsed = run.fixed(with_stream_check_time(batch), "batch")
+        lag = F.date_diff(F.to_date("exported_at"), F.col("work_date")).cast("int").alias("lag_days")
+        late = parsed.where(is_late(self.lag_days)).select("punch_id", "exported_at", "work_date", lag, "all_time")
+        late.write.mode("overwrite").parquet(os.path.join(self.root, "late", f"epoch={epoch}"))
+        (parsed.where(~is_late(self.lag_days)).select(*batch.columns)
+         .write.mode("overwrite").parquet(os.path.join(self.root, "on_time", f"epoch={epoch}")))
+        run.drop("batch")
 
 
 def run_file_stream(query_df: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -144,31 +153,23 @@ class WeeklyHoursSink:
         entries = (current.where(F.col("period").isNotNull())
                    .unionByName(moved, allowMissingColumns=True)
                    .withColumn("epoch", F.lit(epoch).cast("long")))
+        run = RunTables(spark, "weekly-hours")
+        entries = run.fixed(entries, "entries")
         (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period", "bucket", "epoch").parquet(self.log))
-        # The touched units of one batch are bounded by weeks x buckets.
-        units = [(r["period"], r["bucket"]) for r in
-                 entries.select(*UNIT).distinct().collect()]
-        if not units:
-            return
-        self._rebuild(spark, units, epoch)
-
-    def _rebuild(self, spark: SparkSession, units, epoch: int) -> None:
-        periods = sorted({p for p, _ in units})
-        touched = broadcast_if_small(
-            spark.createDataFrame(units, "period date, bucket int"))
-        # The period list prunes log partitions; the unit semi-join narrows
-        # them to the touched buckets.
-        part = (spark.read.parquet(self.log)
-                .where(F.col("period").isin(periods))
-                .join(touched, UNIT, "left_semi"))
+        self._rebuild(spark, run.fixed(entries.select(*UNIT).distinct(), "units"), entries.schema, epoch)
+        run.drop("entries", "units")
+
+    def _rebuild(self, spark: SparkSession, touched: DataFrame, schema, epoch: int) -> None:
+        # The join prunes the log to the touched partitions.
+        part = spark.read.schema(schema).parquet(self.log).join(touched, UNIT, "left_semi")
         newest = part.groupBy("punch_id", "period", "bucket").agg(
             F.max_by(F.struct(*[F.col(c) for c in part.columns
                                 if c not in ("punch_id", "period", "bucket")]),
                      F.col("exported_at")).alias("r"))
         live = (newest.select("punch_id", "period", "bucket", "r.*")
                 .where(~F.col("tombstone")))
-        sites = broadcast_if_small(self.site_map.select("warehouse_no", "building"))
+        sites = self.site_map.select("warehouse_no", "building")
         usable = (live.join(sites, "warehouse_no", "left")
                   .where(F.col("building").isNotNull() & F.col("employee_no").isNotNull()
                          & F.col("agency").isNotNull() & F.col("group_name").isNotNull()
@@ -181,16 +182,16 @@ class WeeklyHoursSink:
                                               F.lit(self.buckets)).cast("int")))
         staged = os.path.join(self.root, "staging", f"epoch={epoch}")
         weeks.write.mode("overwrite").parquet(staged)
-        weeks = spark.read.parquet(staged)
+        weeks = spark.read.schema(weeks.schema).parquet(staged)
         self._alert(spark, weeks, epoch)
-        (weeks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*UNIT).parquet(self.weeks))
+        replace_units(weeks, touched, self.weeks)
 
     def _alert(self, spark: SparkSession, weeks: DataFrame, epoch: int) -> None:
         reached = weeks.where(F.col("reg_hours") >= 40.0)
         if path_exists(spark, self.alerts):
-            seen = spark.read.parquet(self.alerts).select(*H.WORKER_KEY)
-            reached = reached.join(seen, H.WORKER_KEY, "left_anti")
+            # A repeated batch raises its own alerts again.
+            seen = spark.read.schema(ALERT_TABLE).parquet(self.alerts).where(F.col("epoch") != epoch)
+            reached = reached.join(seen.select(*H.WORKER_KEY), H.WORKER_KEY, "left_anti")
         (reached.select(*H.WORKER_KEY, "weekly_total", "reg_hours", "ot_hours",
                         F.lit(epoch).cast("long").alias("epoch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -226,16 +227,19 @@ def run_punch_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_punch_stream_late_quarantine(spark: SparkSession, base_dir: str,
                                      lag_days: int = 14) -> DataFrame:
-    """Stream punch exports and return the quarantine of late ones."""
+    """Stream punch exports, set late ones aside and keep the worker-week hours
+    of the others current; returns the quarantine."""
     root = _stream_root(spark, "punch_stream_late_quarantine", base_dir)
-    out = os.path.join(root, "out")
-    stream = late_punch_stream(read_table_stream(spark, base_dir, "punches"), lag_days)
-    run_file_stream(stream, out, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(out)
+    q = (dedup_stream(read_table_stream(spark, base_dir, "punches")).writeStream
+         .option("checkpointLocation", os.path.join(root, "checkpoint"))
+         .foreachBatch(LateQuarantineSink(root, lag_days)).trigger(availableNow=True).start())
+    q.awaitTermination()
+    on_time = spark.readStream.schema(schemas.TABLES["punches"]).parquet(os.path.join(root, "on_time", "*"))
+    run_weekly_hours_stream(spark, on_time, PayrollTables(spark, base_dir).site_map, os.path.join(root, "hours"))
+    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(root, "late", "*"))
 
 
 def _weekly_stream_root(spark: SparkSession, base_dir: str) -> str:
-    from payweek.sources.tables import PayrollTables
     root = _stream_root(spark, "punch_stream_weekly_hours", base_dir)
     run_weekly_hours_stream(spark, read_table_stream(spark, base_dir, "punches"),
                             PayrollTables(spark, base_dir).site_map, root)
@@ -245,7 +249,7 @@ def _weekly_stream_root(spark: SparkSession, base_dir: str) -> str:
 def run_punch_stream_weekly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream punch exports into the worker-week hours table and return it."""
     root = _weekly_stream_root(spark, base_dir)
-    return spark.read.parquet(os.path.join(root, "weeks")).select(
+    return filled(spark.read.parquet(os.path.join(root, "weeks"))).select(
         *H.WORKER_KEY, "weekly_total", "reg_hours", "ot_hours")
 
 
@@ -255,6 +259,6 @@ def run_punch_stream_overtime_alerts(spark: SparkSession, base_dir: str) -> Data
     alerts = os.path.join(root, "alerts")
     if not path_exists(spark, alerts):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.parquet(alerts).select(
+    return spark.read.schema(ALERT_TABLE).parquet(alerts).select(
         *H.WORKER_KEY, "weekly_total", "reg_hours", "ot_hours",
         F.col("epoch").cast("long").alias("alert_batch"))

@@ -118,7 +118,7 @@ def test_weekly_hours_stream_survives_restart(spark, tables, tmp_path):
         # Another bucket count on the odd set: the result must not depend on it.
         buckets = 3 if tables == "odd" else punch_streams.UNIT_BUCKETS
         punch_streams.run_weekly_hours_stream(spark, stream, site_map, root, buckets)
-    got = spark.read.parquet(os.path.join(root, "weeks")).select(*WEEK_COLUMNS).toPandas()
+    got = ingest.filled(spark.read.parquet(os.path.join(root, "weeks"))).select(*WEEK_COLUMNS).toPandas()
     want = west.run_west_weekly_hours(spark, base).select(*WEEK_COLUMNS).toPandas()
     assert not differences(got, want)
     alerts = spark.read.parquet(os.path.join(root, "alerts")).toPandas()
