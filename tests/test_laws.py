@@ -41,7 +41,7 @@ def test_incremental_rebill_equals_full_recompute(spark, tables):
     assert set(changes["change"]) <= {"added", "changed", "removed"}
     table_path = os.path.join(job_dir(spark, "incremental_week_rebill", base), "weekly_hours")
     full = west.run_west_weekly_hours(spark, base).select(*WEEK_COLUMNS).toPandas()
-    updated = spark.read.parquet(table_path).select(*WEEK_COLUMNS).toPandas()
+    updated = ingest.filled(spark.read.parquet(table_path)).select(*WEEK_COLUMNS).toPandas()
     assert not differences(updated, full)
     # A run with another cutoff in between leaves nothing of its own behind.
     ingest.run_incremental_week_rebill(spark, base, f"{days[len(days) // 4]} 00:00:00")
