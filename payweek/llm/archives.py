@@ -242,6 +242,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
     """Every record of the packages named in ``path``: record_id, record_type,
     url, payload_digest, payload_bytes, refers_to, payload (null for a revisit)."""
     ranges = packages.select("path").mapInArrow(stored_ranges, "path string, start long, end long")
-    return ranges.repartition("path", "start").mapInArrow(
+    # A range is a small row with much to read: a fixed number of partitions keeps Spark from joining them.
+    parts = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(parts, "path", "start").mapInArrow(
         range_records, "record_id string, record_type string, url string, payload_digest string, payload_bytes long, "
                        "refers_to string, payload binary")
