@@ -62,18 +62,20 @@ def daily_overtime_split(streaks: DataFrame) -> DataFrame:
             .withColumn("ot", ot.daily_overtime(h, s)))
 
 
-def weekly_hours(split: DataFrame, keep_zero: bool = False) -> DataFrame:
+def weekly_hours(split: DataFrame, keep_zero: bool = False, **others: F.Column) -> DataFrame:
     """Total each worker-week: weekly_total sums all days (negative days
     included); reg_hours caps the regular sum at 40 and moves the rest to
     ot_hours.  Weeks netting to exactly zero are dropped unless
-    ``keep_zero``; a negative day lowers the total but not reg or OT."""
+    ``keep_zero``; a negative day lowers the total but not reg or OT.
+    ``others`` are further aggregates of the daily rows to return."""
     agg = split.groupBy(*WORKER_KEY).agg(
         F.sum("hours").alias("weekly_total"),
-        F.sum("reg").alias("_r"), F.sum("ot").alias("_o"))
+        F.sum("reg").alias("_r"), F.sum("ot").alias("_o"),
+        *[value.alias(name) for name, value in others.items()])
     out = agg.select(
         *WORKER_KEY, "weekly_total",
         ot.capped_regular(F.col("_r")).alias("reg_hours"),
-        ot.capped_overtime(F.col("_r"), F.col("_o")).alias("ot_hours"))
+        ot.capped_overtime(F.col("_r"), F.col("_o")).alias("ot_hours"), *others)
     if not keep_zero:
         out = out.where(F.abs("weekly_total") > ZERO_TOLERANCE)
     return out

@@ -80,16 +80,13 @@ def seventh_day_workers(split: DataFrame) -> DataFrame:
                     F.col("hours").alias("seventh_day_hours")))
 
 
-def negative_hour_weeks(weeks: DataFrame, daily: DataFrame) -> DataFrame:
+def negative_hour_weeks(split: DataFrame) -> DataFrame:
     """Worker-weeks whose reg + OT differ from the weekly total (by more than
     1e-9), with the gap and the number of negative days."""
+    weeks = H.weekly_hours(split, negative_days=F.count_if(F.col("hours") < 0))
     gap = F.col("weekly_total") - (F.col("reg_hours") + F.col("ot_hours"))
-    flagged = weeks.where(F.abs(gap) > H.ZERO_TOLERANCE).withColumn("gap", gap)
-    negatives = (daily.groupBy(*H.WORKER_KEY)
-                 .agg(F.count(F.when(F.col("hours") < 0, 1)).alias("negative_days")))
-    return (flagged.join(negatives, H.WORKER_KEY, "left")
-            .select(*H.WORKER_KEY, "weekly_total", "gap",
-                    F.coalesce("negative_days", F.lit(0)).cast("long").alias("negative_days")))
+    return (weeks.withColumn("gap", gap).where(F.abs("gap") > H.ZERO_TOLERANCE)
+            .select(*H.WORKER_KEY, "weekly_total", "gap", "negative_days"))
 
 
 def zero_weeks_dropped(daily: DataFrame) -> DataFrame:
@@ -220,9 +217,7 @@ def run_seventh_day_workers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_negative_hour_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worker-weeks whose reg + OT differ from the total."""
-    daily = _daily(spark, base_dir)
-    weeks = H.weekly_hours(H.daily_overtime_split(H.consecutive_day_streak(daily)))
-    return negative_hour_weeks(weeks, daily)
+    return negative_hour_weeks(_split(spark, base_dir))
 
 
 def run_zero_weeks_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
