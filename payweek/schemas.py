@@ -35,6 +35,12 @@ RATE_CARD = _struct(
     ("bill_ot", D), ("bonus_reg", D), ("bonus_ot", D),
 )
 
+# Taps of a badge at a site's gate, on the way in or out.
+CLOCK_TAPS = _struct(
+    ("tap_id", L), ("warehouse_no", S), ("employee_no", L), ("direction", S),
+    ("tapped_at", T.TimestampNTZType()),
+)
+
 # Warehouse time-clock code to building and region.
 SITE_MAP = _struct(
     ("warehouse_no", S), ("building", S), ("region", S), ("site_name", S),
@@ -45,6 +51,7 @@ TABLES = {
     "timesheets": TIMESHEETS,
     "rate_card": RATE_CARD,
     "site_map": SITE_MAP,
+    "clock_taps": CLOCK_TAPS,
 }
 
 # Display headers of the exported invoices, as the billing workbooks show them

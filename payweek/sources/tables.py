@@ -21,7 +21,7 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read one of the payroll tables (punches, timesheets, rate_card,
-    site_map) stored as ``<base_dir>/<name>.<fmt>``."""
+    site_map, clock_taps) stored as ``<base_dir>/<name>.<fmt>``."""
     schema = schemas.TABLES[name]
     reader = spark.read.schema(schema)
     path = table_path(base_dir, name, fmt)
@@ -56,3 +56,7 @@ class PayrollTables:
     @property
     def site_map(self) -> DataFrame:
         return self._read("site_map")
+
+    @property
+    def clock_taps(self) -> DataFrame:
+        return self._read("clock_taps")

@@ -11,7 +11,7 @@ import pytest
 
 from payweek.session import build_session
 
-TABLES = ["punches", "timesheets", "rate_card", "site_map"]
+TABLES = ["punches", "timesheets", "rate_card", "site_map", "clock_taps"]
 
 
 def data_dir(name: str) -> str:

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["punches", "timesheets", "rate_card", "site_map"]
+TABLES = ["punches", "timesheets", "rate_card", "site_map", "clock_taps"]
 
 
 def duck(sql: str, base_dir: str) -> pd.DataFrame:
