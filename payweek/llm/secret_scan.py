@@ -17,6 +17,7 @@ import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -26,15 +27,14 @@ WORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 ASSIGN = re.compile("(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
-URL_TOKEN = re.compile(r"\S*%[0-9A-Fa-f]{2}\S*")
+TOKEN = re.compile(r"\S+")
 URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
-UNICODE_TOKEN = re.compile(r"\S*\\[ux][0-9A-Fa-f]{2}\S*")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 #: The shortest secret has 16 characters, 22 in base64.
 BASE64 = re.compile("[A-Za-z0-9+/_-]{22,}")
 UNPACKERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78": lambda: zlib.decompressobj(),
              b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
-#: Bytes that the layers of one text may unpack to; guards workers against archive bombs.
+#: Length that all layers of one text may reach together; guards workers against archive bombs and endless escapes.
 MOST_BYTES = 1 << 28
 
 
@@ -67,6 +67,21 @@ class Original(Layer):
         return start, end
 
 
+class Unpacked(Layer):
+    """Text of a base64 run: every character stands for the whole run."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self.text, self.run = text, (start, end)
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        return self.run
+
+
+def escaped_tokens(text: str, escapes: re.Pattern) -> Iterator[re.Match]:
+    """Words that hold an escape; each character is read once, however long a word is."""
+    return (token for token in TOKEN.finditer(text) if escapes.search(text, *token.span()))
+
+
 def unescaped(layer: Layer, token: re.Match, escapes: re.Pattern, decode) -> Layer:
     """One token with its escape runs decoded."""
     text, starts, ends, at = [], [], [], token.start()
@@ -120,14 +135,13 @@ def from_base64(run: str, room: int) -> tuple[str, int]:
 def layers_of(layer: Layer, room: int) -> list[tuple[Layer, int]]:
     found = []
     if "%" in layer.text:
-        found += [(unescaped(layer, x, URL_ESCAPES, from_url), 0) for x in URL_TOKEN.finditer(layer.text)]
+        found += [(unescaped(layer, x, URL_ESCAPES, from_url), 0) for x in escaped_tokens(layer.text, URL_ESCAPES)]
     if "\\" in layer.text:
-        found += [(unescaped(layer, x, UNICODE_ESCAPES, from_unicode), 0) for x in UNICODE_TOKEN.finditer(layer.text)]
+        found += [(unescaped(layer, x, UNICODE_ESCAPES, from_unicode), 0) for x in escaped_tokens(layer.text, UNICODE_ESCAPES)]
     for run in BASE64.finditer(layer.text):
         text, used = from_base64(run[0], room)
         if text:
-            start, end = layer.span(*run.span())
-            found.append((Layer(text, [start] * len(text), [end] * len(text)), used))
+            found.append((Unpacked(text, *layer.span(*run.span())), used))
             room -= used
     return found
 
@@ -139,8 +153,8 @@ def find_secrets(text: str) -> list[dict]:
     work, seen, room = [Original(text)], set(), MOST_BYTES
     while work:
         for layer, used in layers_of(work.pop(), room):
-            key = (layer.starts[0], layer.ends[-1], layer.text)
-            room -= used
+            key = (*layer.span(0, len(layer.text)), layer.text)
+            room -= used or len(layer.text)
             if key in seen or room <= 0:
                 continue
             seen.add(key)
