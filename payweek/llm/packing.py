@@ -7,7 +7,8 @@ bin opens.  Every bin carries two bitmaps: the duplicate clusters it holds,
 which may not come twice, and the sources that have reached their limit.
 
 Only ids, sizes and keys are shuffled.  Documents are packed longest first in
-groups of bounded size that a hash fills evenly, whatever the source.
+groups of bounded size that a hash fills evenly, whatever the source and
+however long the texts are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from payweek.llm.mixing import word_count
+from payweek.scratch import RunTables
 
 GROUP_ROWS = 20_000
 
@@ -96,10 +98,11 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 3, c
     key = F.xxhash64("text") if cluster is None else cluster
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                         key.cast("long").alias("cluster"), word_count(F.col("text")).alias("size")).where("size > 0")
+    sized = RunTables(docs.sparkSession, "packing").fixed(sized, "sizes")
     cuts = F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / capacity)))
     pieces = sized.withColumn("nth", cuts).withColumn("start_word", (F.col("nth") * capacity).cast("long")).withColumn(
         "n_words", F.least(F.lit(capacity), F.col("size") - F.col("start_word")))
-    groups = max(1, -(-docs.select("doc_id").count() // GROUP_ROWS))
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start_word"), F.lit(groups))).drop("size", "nth")
+    groups = max(1, -(-pieces.count() // GROUP_ROWS))
+    return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "start_word"), F.lit(groups))).drop("size", "nth")
             .groupBy("group").applyInPandas(pack_group(capacity, per_source),
                                             "bin string, bin_offset long, doc_id long, start_word long, n_words long"))
