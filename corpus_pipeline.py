@@ -37,9 +37,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target sizes."""
+    """Repeat or leave out documents so that sources reach their target sizes.
+
+    The list of what the mix takes grows with the corpus, so it is never broadcast."""
     copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    return (docs.join(copies, "doc_id").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    return (docs.join(copies.hint("merge"), "doc_id").withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies")))
             .select(*docs.columns))
 
 
