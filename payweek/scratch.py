@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payweek.session import state_dir
 
+#: Lets Spark delete the shuffle files of a query once it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class RunTables:
     """Tables of one run of ``job``, under a folder of its own."""
@@ -24,9 +27,17 @@ class RunTables:
         self.written: set[str] = set()
 
     def fixed(self, df: DataFrame, name: str) -> DataFrame:
-        """Write the rows once and return the table that holds them."""
+        """Write the rows once and return the table that holds them.
+
+        Nothing reads the write's shuffle files again, so they go at once and
+        the executors' disks hold those of one step at a time."""
         path = os.path.join(self.folder, name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
