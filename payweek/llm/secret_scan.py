@@ -2,11 +2,12 @@
 
 Three detectors run over the whole text.  A worklist then unwraps what the
 text encodes: URL escapes, Unicode escapes, base64 runs and the compressed
-data in them.  Each decoded layer is scanned with the same detectors and
-unwrapped again, until nothing new appears; a layer met before at the same
-place is left out, so a text that decodes to itself ends.  Every character of
-a layer remembers the characters of the original text it came from, which
-gives the finds of all layers their place in the original.
+data in them.  Escapes are decoded in the whole text at once, as a key word and
+its value may stand in different words.  Each decoded layer is scanned with the
+same detectors and unwrapped again, until nothing new appears; a layer met
+before at the same place is left out, so a text that decodes to itself ends.
+Every layer remembers the part of the original text it came from, which gives
+the finds of all layers their place in the original.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import bz2
 import lzma
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -27,14 +30,13 @@ WORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 ASSIGN = re.compile("(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
-TOKEN = re.compile(r"\S+")
-URL_ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+ESCAPE_STARTS = re.compile(r"[%\\]")
+ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 #: The shortest secret has 16 characters, 22 in base64.
 BASE64 = re.compile("[A-Za-z0-9+/_-]{22,}")
 UNPACKERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78": lambda: zlib.decompressobj(),
              b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
-#: Length that all layers of one text may reach together; guards workers against archive bombs and endless escapes.
+#: Length that all unpacked layers of one text may reach together; guards workers against archive bombs.
 MOST_BYTES = 1 << 28
 
 
@@ -50,69 +52,64 @@ def plain_finds(text: str) -> list[tuple[int, int, int]]:
 
 
 class Layer:
-    """Decoded text; character i stands for original characters ``starts[i]`` to ``ends[i]``."""
+    """Text joined from pieces of another one.  Piece i begins at ``offsets[i]`` and
+    stands for ``starts[i]`` to ``ends[i]`` there: either the same characters, or
+    one character for a whole escape."""
 
-    def __init__(self, text: str, starts: list[int], ends: list[int]):
-        self.text, self.starts, self.ends = text, starts, ends
+    def __init__(self, text: str, offsets: list[int], starts: list[int], ends: list[int]):
+        self.text, self.offsets, self.starts, self.ends = text, offsets, starts, ends
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], self.ends[end - 1]
-
-
-class Original(Layer):
-    def __init__(self, text: str):
-        self.text = text
-
-    def span(self, start: int, end: int) -> tuple[int, int]:
-        return start, end
-
-
-class Unpacked(Layer):
-    """Text of a base64 run: every character stands for the whole run."""
-
-    def __init__(self, text: str, start: int, end: int):
-        self.text, self.run = text, (start, end)
-
-    def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.run
-
-
-def escaped_tokens(text: str, escapes: re.Pattern) -> Iterator[re.Match]:
-    """Words that hold an escape; each character is read once, however long a word is."""
-    return (token for token in TOKEN.finditer(text) if escapes.search(text, *token.span()))
-
-
-def unescaped(layer: Layer, token: re.Match, escapes: re.Pattern, decode) -> Layer:
-    """One token with its escape runs decoded."""
-    text, starts, ends, at = [], [], [], token.start()
-
-    def keep(until: int) -> None:
-        for i in range(at, until):
-            start, end = layer.span(i, i + 1)
-            text.append(layer.text[i])
-            starts.append(start)
-            ends.append(end)
-
-    for run in escapes.finditer(layer.text, token.start(), token.end()):
-        keep(run.start())
-        decoded, at = decode(run[0]), run.end()
-        step = len(run[0]) // len(decoded) if decoded and len(run[0]) % len(decoded) == 0 else 0
-        for i, character in enumerate(decoded):
-            start, end = layer.span(*((run.start() + i * step, run.start() + (i + 1) * step) if step else run.span()))
-            text.append(character)
-            starts.append(start)
-            ends.append(end)
-    keep(token.end())
-    return Layer("".join(text), starts, ends)
-
-
-def from_url(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-
-
-def from_unicode(run: str) -> str:
-    units = re.findall(r"\\u(....)|\\x(..)", run)
-    return b"".join(int(a or b, 16).to_bytes(2, "big") for a, b in units).decode("utf-16-be", "replace")
+        first, last = bisect_right(self.offsets, start) - 1, bisect_left(self.offsets, end) - 1
+        return self.starts[first] + start - self.offsets[first], self.ends[last] - (self.offsets[last + 1] - end)
+
+
+def as_it_is(text: str) -> Layer:
+    return Layer(text, [0, len(text)], [0], [len(text)])
+
+
+def unescaped(text: str) -> Layer:
+    """The whole text with all escapes decoded, also those that only appear by decoding others.
+
+    Read from the right, so that what follows an escape is decoded already and
+    nested escapes take linear time.  The detectors know ASCII only; other
+    characters become U+FFFD."""
+    pieces, until = [], len(text)  # (character, or None for unchanged text; start; end), the leftmost last
+
+    def following() -> str:
+        found = ""
+        for character, start, end in reversed(pieces):
+            found += character or text[start:min(end, start + 5)]
+            if len(found) >= 5:
+                break
+        return found[:5]
+
+    def take(count: int) -> int:
+        while True:
+            character, start, end = pieces.pop()
+            length = 1 if character else end - start
+            if length > count:
+                pieces.append((None, start + count, end))
+                return start + count
+            count -= length
+            if not count:
+                return end
+
+    for at in [x.start() for x in ESCAPE_STARTS.finditer(text)][::-1]:
+        if at + 1 < until:
+            pieces.append((None, at + 1, until))
+        character, end = text[at], at + 1
+        while character in "%\\" and (escape := ESCAPE.match(character + following())):
+            end = take(len(escape[0]) - 1)
+            code = int(escape[1] or escape[2] or escape[3], 16)
+            character = chr(code) if code < 128 else "\ufffd"
+        pieces.append((character, at, end))
+        until = at
+    if until:
+        pieces.append((None, 0, until))
+    pieces.reverse()
+    parts = [character or text[start:end] for character, start, end in pieces]
+    return Layer("".join(parts), [0, *accumulate(map(len, parts))], [x[1] for x in pieces], [x[2] for x in pieces])
 
 
 def from_base64(run: str, room: int) -> tuple[str, int]:
@@ -132,36 +129,45 @@ def from_base64(run: str, room: int) -> tuple[str, int]:
     return (text, used) if all(x.isprintable() or x.isspace() for x in text) else ("", used)
 
 
-def layers_of(layer: Layer, room: int) -> list[tuple[Layer, int]]:
-    found = []
-    if "%" in layer.text:
-        found += [(unescaped(layer, x, URL_ESCAPES, from_url), 0) for x in escaped_tokens(layer.text, URL_ESCAPES)]
-    if "\\" in layer.text:
-        found += [(unescaped(layer, x, UNICODE_ESCAPES, from_unicode), 0) for x in escaped_tokens(layer.text, UNICODE_ESCAPES)]
-    for run in BASE64.finditer(layer.text):
-        text, used = from_base64(run[0], room)
-        if text:
-            found.append((Unpacked(text, *layer.span(*run.span())), used))
-            room -= used
-    return found
+def escaped_finds(layer: Layer) -> Iterator[tuple[int, int, int]]:
+    """Finds that hold a decoded escape; all others are finds of the text before.
+    A key word with a short value may itself be the value of another: ``token: password: ...``."""
+    found, at = [x for x in plain_finds(layer.text) if x[1]], 0
+    while match := ASSIGN.search(layer.text, at):
+        long = len(match[2]) >= 12
+        found += [(match.start(), 0, match.end())] * long
+        at = match.end() if long else match.start(2)
+    for start, kind, end in found:
+        first, last = layer.span(start, end)
+        if last - first != end - start:
+            yield first, kind, last
 
 
 def find_secrets(text: str) -> list[dict]:
     """All finds by start, kind and end.  ``decoded`` marks those that only a decoded layer shows."""
-    plain = plain_finds(text)
-    found = {(start, kind, end): False for start, kind, end in plain}
-    work, seen, room = [Original(text)], set(), MOST_BYTES
+    found = {x: False for x in plain_finds(text)}
+    work, seen, room = [(text, None)], set(), MOST_BYTES
     while work:
-        for layer, used in layers_of(work.pop(), room):
-            key = (*layer.span(0, len(layer.text)), layer.text)
-            room -= used or len(layer.text)
-            if key in seen or room <= 0:
-                continue
-            seen.add(key)
-            work.append(layer)
-            for start, kind, end in plain_finds(layer.text):
-                start, end = layer.span(start, end)
+        text, place = work.pop()  # the place of the run that held the text; None for the original
+        layers = [as_it_is(text)]
+        if ESCAPE.search(text):
+            layers.append(unescaped(text))
+            for start, kind, end in escaped_finds(layers[1]):
+                start, end = place or (start, end)
                 found.setdefault((start, kind, end), True)
+        for layer in layers:
+            for run in BASE64.finditer(layer.text):
+                inner, used = from_base64(run[0], room)
+                within = place or layer.span(*run.span())
+                if not inner or (within, inner) in seen:
+                    continue
+                room -= used or len(inner)
+                if room <= 0:
+                    continue
+                seen.add((within, inner))
+                work.append((inner, within))
+                for _, kind, _ in plain_finds(inner):
+                    found.setdefault((within[0], kind, within[1]), True)
     return [{"kind": KINDS[kind], "start": start, "end": end, "decoded": found[start, kind, end]}
             for start, kind, end in sorted(found)]
 
