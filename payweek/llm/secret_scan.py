@@ -3,7 +3,8 @@
 Three detectors run over the whole text.  A worklist then unwraps what the
 text encodes: URL escapes, Unicode escapes, base64 runs and the compressed
 data in them.  Escapes are decoded in the whole text at once, as a key word and
-its value may stand in different words.  Each decoded layer is scanned with the
+its value may stand in different words.  Base64 may be wrapped in lines, follow
+a path or hold unreadable bytes.  Each decoded layer is scanned with the
 same detectors and unwrapped again, until nothing new appears; a layer met
 before at the same place is left out, so a text that decodes to itself ends.
 Every layer remembers the part of the original text it came from, which gives
@@ -13,13 +14,12 @@ the finds of all layers their place in the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,10 +32,18 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
 ESCAPE_STARTS = re.compile(r"[%\\]")
 ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+DIGIT = "[A-Za-z0-9+/_-]"
+LINE_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+BREAKS = re.compile(LINE_BREAK)
 #: The shortest secret has 16 characters, 22 in base64.
-BASE64 = re.compile("[A-Za-z0-9+/_-]{22,}")
-UNPACKERS = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78": lambda: zlib.decompressobj(),
-             b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
+SHORTEST, SHORTEST_RUN = 16, 22
+#: Long words, and words that go on in the next line.
+BASE64 = re.compile(f"(?<!{DIGIT})(?={DIGIT}{{{SHORTEST_RUN}}}|{DIGIT}++{LINE_BREAK}{DIGIT}){DIGIT}++(?:{LINE_BREAK}{DIGIT}++)*+")
+READABLE = re.compile(rb"[\t-\r\x20-\x7e]{%d,}" % SHORTEST)
+COMPRESSED = re.compile(rb"(\x1f\x8b\x08)|(\x78[\x01\x5e\x9c\xda])|(BZh[1-9])|\xfd7zXZ\x00")
+UNPACKERS = {1: lambda: zlib.decompressobj(31), 2: zlib.decompressobj, 3: bz2.BZ2Decompressor, None: lzma.LZMADecompressor}
+#: Compressed bytes unpacked at once.
+STEP = 4096
 #: Length that all unpacked layers of one text may reach together; guards workers against archive bombs.
 MOST_BYTES = 1 << 28
 
@@ -63,6 +71,10 @@ class Layer:
         first, last = bisect_right(self.offsets, start) - 1, bisect_left(self.offsets, end) - 1
         return self.starts[first] + start - self.offsets[first], self.ends[last] - (self.offsets[last + 1] - end)
 
+    def pieces(self, start: int, end: int) -> tuple[int, int]:
+        """Place of the whole pieces that hold these characters."""
+        return self.starts[bisect_right(self.offsets, start) - 1], self.ends[bisect_left(self.offsets, end) - 1]
+
 
 def as_it_is(text: str) -> Layer:
     return Layer(text, [0, len(text)], [0], [len(text)])
@@ -112,21 +124,41 @@ def unescaped(text: str) -> Layer:
     return Layer("".join(parts), [0, *accumulate(map(len, parts))], [x[1] for x in pieces], [x[2] for x in pieces])
 
 
-def from_base64(run: str, room: int) -> tuple[str, int]:
-    """Text in a base64 run, unpacked as often as it is compressed, and the
-    bytes this took; empty if the run holds no text."""
-    run = run.replace("-", "+").replace("_", "/")
-    try:
-        data, used = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3)), 0
-        seen = set()
-        while (unpacker := next((x for magic, x in UNPACKERS.items() if data.startswith(magic)), None)) and data not in seen:
-            seen.add(data)
-            data = unpacker().decompress(data, max(1, room - used))
-            used += len(data)
-        text = data.decode()
-    except (ValueError, binascii.Error, zlib.error, lzma.LZMAError, OSError, EOFError):
-        return "", 0
-    return (text, used) if all(x.isprintable() or x.isspace() for x in text) else ("", used)
+def unwrapped(text: str, start: int, end: int) -> Layer:
+    """The lines of a base64 run joined."""
+    breaks = [x.span() for x in BREAKS.finditer(text, start, end)]
+    starts, ends = [start, *(x[1] for x in breaks)], [*(x[0] for x in breaks), end]
+    parts = [text[x:y] for x, y in zip(starts, ends)]
+    return Layer("".join(parts), [0, *accumulate(map(len, parts))], starts, ends)
+
+
+def streams(data: bytes, room: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, content) of all compressed data, wherever it begins; of cut-off data what is there."""
+    at = 0
+    while room > 0 and (magic := COMPRESSED.search(data, at)):
+        unpacker, content, end = UNPACKERS[magic.lastindex](), [], magic.start()
+        try:
+            while end < len(data) and not unpacker.eof and room > 0:
+                content.append(unpacker.decompress(data[end:end + STEP]))
+                room -= len(content[-1])
+                end = min(end + STEP, len(data))
+        except (zlib.error, lzma.LZMAError, OSError, EOFError):
+            pass
+        end -= len(unpacker.unused_data)
+        at = end if unpacker.eof else magic.start() + 1
+        if any(content):
+            yield magic.start(), end, b"".join(content)
+
+
+def from_base64(run: Layer) -> Iterator[tuple[bytes, Callable]]:
+    """The bytes of a run read from each of its first four characters, as a path
+    or a word may stand before the encoded text, and a function from their
+    positions to the place of the lines that hold them."""
+    digits = run.text.replace("-", "+").replace("_", "/")
+    for skip in range(4):
+        length = len(digits) - skip
+        data = base64.b64decode(digits[skip:len(digits) - (length % 4 == 1)] + "=" * (-length % 4 % 3))
+        yield data, lambda start, end, skip=skip: run.pieces(skip + start * 4 // 3, skip - (-end * 4 // 3))
 
 
 def escaped_finds(layer: Layer) -> Iterator[tuple[int, int, int]]:
@@ -146,28 +178,46 @@ def escaped_finds(layer: Layer) -> Iterator[tuple[int, int, int]]:
 def find_secrets(text: str) -> list[dict]:
     """All finds by start, kind and end.  ``decoded`` marks those that only a decoded layer shows."""
     found = {x: False for x in plain_finds(text)}
-    work, seen, room = [(text, None)], set(), MOST_BYTES
+    # Texts still to unwrap, each with a function from its positions to those of the original.
+    work, seen, room = [(text, lambda start, end: (start, end))], set(), MOST_BYTES + 4 * len(text)
+
+    def is_new(content: str | bytes, place: tuple[int, int]) -> bool:
+        nonlocal room
+        if room <= 0 or (place, content) in seen:
+            return False
+        seen.add((place, content))
+        room -= len(content)
+        return True
+
+    def read(data: bytes, place: Callable) -> None:
+        blobs = [(data, place)]
+        while blobs:
+            data, place = blobs.pop()
+            for part in READABLE.finditer(data):
+                inner, within = part[0].decode("ascii"), lambda start, end, place=place, at=part.start(): place(at + start, at + end)
+                if is_new(inner, within(0, len(inner))):
+                    work.append((inner, within))
+                    for start, kind, end in plain_finds(inner):
+                        start, end = within(start, end)
+                        found.setdefault((start, kind, end), True)
+            for start, end, content in streams(data, room):
+                whole = place(start, end)
+                if is_new(content, whole):
+                    blobs.append((content, lambda start, end, whole=whole: whole))
+
     while work:
-        text, place = work.pop()  # the place of the run that held the text; None for the original
+        text, place = work.pop()
         layers = [as_it_is(text)]
         if ESCAPE.search(text):
             layers.append(unescaped(text))
             for start, kind, end in escaped_finds(layers[1]):
-                start, end = place or (start, end)
+                start, end = place(start, end)
                 found.setdefault((start, kind, end), True)
         for layer in layers:
-            for run in BASE64.finditer(layer.text):
-                inner, used = from_base64(run[0], room)
-                within = place or layer.span(*run.span())
-                if not inner or (within, inner) in seen:
-                    continue
-                room -= used or len(inner)
-                if room <= 0:
-                    continue
-                seen.add((within, inner))
-                work.append((inner, within))
-                for _, kind, _ in plain_finds(inner):
-                    found.setdefault((within[0], kind, within[1]), True)
+            for match in BASE64.finditer(layer.text):
+                run = unwrapped(layer.text, *match.span())
+                for data, lines in from_base64(run) if len(run.text) >= SHORTEST_RUN else ():
+                    read(data, lambda start, end, layer=layer, lines=lines, place=place: place(*layer.span(*lines(start, end))))
     return [{"kind": KINDS[kind], "start": start, "end": end, "decoded": found[start, kind, end]}
             for start, kind, end in sorted(found)]
 
