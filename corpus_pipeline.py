@@ -19,8 +19,13 @@ from payweek.scratch import RunTables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    return docs.where(language_of(F.col("text"), learn_languages(docs))["lang_pred"] != UNDETERMINED)
+    """Drop documents without a language: null texts and texts without letters.
+
+    Without any label there is no model to learn; all texts with a letter stay then too."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from payweek.llm.fingerprints import fingerprint, likeness
 from payweek.llm.language import language_of, learn_languages
 from payweek.llm.near_duplicates import near_duplicate_groups
@@ -110,6 +111,12 @@ def test_without_labels_every_language_is_undetermined(spark):
     assert docs.select(language_of(F.col("text"), None)["lang_pred"]).first()[0] == "und"
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "字", None), (3, "12 !?", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(x.doc_id for x in identify_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(2)
     text = " ".join(some(rng, 400))
