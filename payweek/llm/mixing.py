@@ -2,9 +2,9 @@
 
 A source's target is counted in blocks of equal words.  Blocks go to the
 sources one at a time, each to the highest quotient target / (2 * blocks held
-+ 1), which gives every source a whole number of blocks.  Each shard of the
-mix takes its even part of them.  A source's documents stand in a seeded
-order; its blocks are consecutive words of that order, and it starts again
++ 1), which gives every source a whole number of blocks.  ``shard_quotas`` can
+deal them evenly to shards; the mix itself has none.  A source's documents
+stand in a seeded order; its blocks are consecutive words of that order, and it starts again
 from the front when its quota is larger than the source.
 
 All steps are DataFrame operations.  Texts are only measured where they are
