@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from payweek.llm.filters import failed_filters, filter_interactions
 from payweek.llm.language import language_of, learn_languages
 from payweek.llm.mixing import mix_sources
 from payweek.llm.near_duplicates import near_duplicate_groups
@@ -15,6 +16,7 @@ from payweek.llm.packing import pack_documents
 from payweek.llm.passages import repeated_passages
 from payweek.llm.secret_scan import secret_spans
 from payweek.llm.urls import block_score, host_of, labelled_urls, matching_rule, path_of, train_urls
+from payweek.scratch import RunTables
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +85,13 @@ def run_secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = lambda finds: F.array_join(F.transform(finds, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(plain), 256).alias("base_sha256"),
                         joined(F.col("finds")).alias("spans"))
+
+
+def run_filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of them: part,
+    filter_order, step, kept, removed, redundant, unique_fails, good_lost,
+    toxic_lost, shapley."""
+    run = RunTables(spark, "filters")
+    fails = run.fixed(failed_filters(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), run), "fails")
+    run.drop("shards", "dictionary", "rows")
+    return filter_interactions(fails)
