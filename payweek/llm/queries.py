@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from payweek.llm.decontamination import benchmark_spans
 from payweek.llm.filters import failed_filters, filter_interactions
 from payweek.llm.language import language_of, learn_languages
 from payweek.llm.mixing import mix_sources
@@ -95,3 +96,12 @@ def run_filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     fails = run.fixed(failed_filters(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), run), "fails")
     run.drop("shards", "dictionary", "rows")
     return filter_interactions(fails)
+
+
+def run_benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark passages in documents: doc_id, n_words, n_hit, n_items,
+    items_sha256, contaminated."""
+    found = benchmark_spans(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), RunTables(spark, "decontamination"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
