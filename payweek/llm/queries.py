@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from payweek.llm.decontamination import benchmark_spans
 from payweek.llm.filters import failed_filters, filter_interactions
 from payweek.llm.language import language_of, learn_languages
+from payweek.llm.manifests import build_manifest, folded, proofs, row_digest, siblings_digest
 from payweek.llm.mixing import mix_sources
 from payweek.llm.near_duplicates import near_duplicate_groups
 from payweek.llm.nearest import top_inner_products
@@ -105,3 +106,19 @@ def run_benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFra
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def run_dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether a copy in which a fifth of
+    the texts is lower-cased still passes: doc_id, leaf, subroot, root,
+    proof_sha256, folded_root, verified."""
+    docs = table(spark, base_dir, "documents")
+    digest = lambda text: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("digest"),
+                         F.when(held_out(), digest(lowered)).alias("tampered"))
+    manifest = build_manifest(leaves, RunTables(spark, "manifest"))
+    shown = F.coalesce("leaf.tampered", "leaf.digest")
+    return (proofs(manifest).withColumn("root", F.lit(manifest.root).cast("string")).withColumn("folded_root", folded(shown, F.col("path")))
+            .select("leaf.doc_id", F.col("leaf.digest").alias("leaf"), "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
