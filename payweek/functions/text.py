@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, functions as F
 
 
@@ -31,3 +32,18 @@ def clean_text(value: Column) -> Column:
     """Trimmed, lower-cased text, for values compared without case or
     surrounding white space (agency names typed by different sites)."""
     return F.lower(trim_all(value))
+
+
+def plain_name(name: Column) -> Column:
+    """Name without case, accents, punctuation and word order: 'Ruiz, Ana' and
+    'ANA  RUÍZ' both give 'ana ruiz'.  Words are runs of letters and digits,
+    sorted by code point.  Empty for a name without any; null stays null.
+
+    Spark has no function that takes accents off their letters, so that step
+    alone runs in Python, on whole batches."""
+    def decomposed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFD")
+
+    letters = F.regexp_replace(F.pandas_udf(decomposed, "string")(F.lower(name)), r"\p{M}+", "")
+    words = F.filter(F.split(letters, r"[^\p{L}\p{Nd}]+"), lambda word: word != "")
+    return F.array_join(F.array_sort(words), " ")

@@ -22,16 +22,16 @@ WORKER_KEY = ["period", "employee_no", "agency", "building", "group_name",
 ZERO_TOLERANCE = 1e-9
 
 
-def daily_hours(usable: DataFrame) -> DataFrame:
+def daily_hours(usable: DataFrame, key: list[str] = WORKER_KEY) -> DataFrame:
     """Sum usable punch hours per worker key and work date (split shifts
     merge before the eight-hour test).  Null hours are skipped; a day of
     only null hours sums to 0; negative and zero hours count."""
-    return (usable.groupBy(*WORKER_KEY, "work_date")
+    return (usable.groupBy(*key, "work_date")
             .agg(F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
                  F.count(F.lit(1)).alias("records")))
 
 
-def consecutive_day_streak(daily: DataFrame) -> DataFrame:
+def consecutive_day_streak(daily: DataFrame, key: list[str] = WORKER_KEY) -> DataFrame:
     """Number each day by its place in the worker's run of straight worked
     days (hours > 0) within the period.
 
@@ -39,7 +39,7 @@ def consecutive_day_streak(daily: DataFrame) -> DataFrame:
     worked, breaks the run.  Runs never cross the period boundary and never
     reset at 7.  Gaps-and-islands over the day index: a worked day starts a
     run unless the previous row is the previous calendar date and worked."""
-    w = Window.partitionBy(*WORKER_KEY).orderBy("work_date")
+    w = Window.partitionBy(*key).orderBy("work_date")
     worked = F.col("hours") > 0
     day = day_of_period(F.col("work_date"), F.col("period"))
     prev_day = F.lag(day).over(w)
@@ -62,18 +62,18 @@ def daily_overtime_split(streaks: DataFrame) -> DataFrame:
             .withColumn("ot", ot.daily_overtime(h, s)))
 
 
-def weekly_hours(split: DataFrame, keep_zero: bool = False, **others: F.Column) -> DataFrame:
+def weekly_hours(split: DataFrame, keep_zero: bool = False, key: list[str] = WORKER_KEY, **others: F.Column) -> DataFrame:
     """Total each worker-week: weekly_total sums all days (negative days
     included); reg_hours caps the regular sum at 40 and moves the rest to
     ot_hours.  Weeks netting to exactly zero are dropped unless
     ``keep_zero``; a negative day lowers the total but not reg or OT.
     ``others`` are further aggregates of the daily rows to return."""
-    agg = split.groupBy(*WORKER_KEY).agg(
+    agg = split.groupBy(*key).agg(
         F.sum("hours").alias("weekly_total"),
         F.sum("reg").alias("_r"), F.sum("ot").alias("_o"),
         *[value.alias(name) for name, value in others.items()])
     out = agg.select(
-        *WORKER_KEY, "weekly_total",
+        *key, "weekly_total",
         ot.capped_regular(F.col("_r")).alias("reg_hours"),
         ot.capped_overtime(F.col("_r"), F.col("_o")).alias("ot_hours"), *others)
     if not keep_zero:
@@ -81,10 +81,12 @@ def weekly_hours(split: DataFrame, keep_zero: bool = False, **others: F.Column)
     return out
 
 
-def west_weekly_hours(usable: DataFrame, keep_zero: bool = False) -> DataFrame:
-    """Usable punches -> worker-weeks with weekly_total, reg_hours, ot_hours."""
-    split = daily_overtime_split(consecutive_day_streak(daily_hours(usable)))
-    return weekly_hours(split, keep_zero=keep_zero)
+def west_weekly_hours(usable: DataFrame, keep_zero: bool = False, key: list[str] = WORKER_KEY) -> DataFrame:
+    """Usable punches -> worker-weeks with weekly_total, reg_hours, ot_hours.
+
+    A longer ``key`` keeps several states of a worker-week apart."""
+    split = daily_overtime_split(consecutive_day_streak(daily_hours(usable, key), key))
+    return weekly_hours(split, keep_zero=keep_zero, key=key)
 
 
 def hours_by_day_pivot(daily: DataFrame) -> DataFrame:
