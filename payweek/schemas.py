@@ -77,3 +77,8 @@ ROUNDED_HEADERS = {
     "bill_reg_cents": "Reg after markup", "bill_ot_cents": "OT after markup",
     "salary": "Salary", "bill": "Bill after Markup",
 }
+
+# Column order of the invoices as the agencies receive them.
+EAST_SHEET = list(EAST_HEADERS)
+WEST_SHEET = [*EAST_SHEET[:6], "employee_no", "group_name", *EAST_SHEET[6:]]
+ROUNDED_SHEET = list(ROUNDED_HEADERS)
