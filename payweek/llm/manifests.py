@@ -48,8 +48,11 @@ def ranked(rows: DataFrame, by: str, order: list[str], run: RunTables, name: str
     blocks = tagged.groupBy(by, "part").agg(F.count("*").alias("n"), F.min("place").alias("first")).select(
         F.col(by).alias("group"), F.col("part").alias("block"), (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
         F.sum("n").over(group).alias("size"))
-    return (tagged.join(blocks, F.col(by).eqNullSafe(F.col("group")) & (F.col("part") == F.col("block")))
-            .withColumn("rank", F.col("place") + F.col("shift")).drop("place", "part", "group", "block", "shift"))
+    numbered = (tagged.join(blocks, F.col(by).eqNullSafe(F.col("group")) & (F.col("part") == F.col("block")))
+                .withColumn("rank", F.col("place") + F.col("shift")).drop("place", "part", "group", "block", "shift"))
+    numbered = run.fixed(numbered, f"{name}-ranked")
+    run.drop(name)
+    return numbered
 
 
 def height(size: Column) -> Column:
@@ -75,7 +78,7 @@ def hashed_up(leaves: DataFrame, run: RunTables, name: str) -> tuple[list[DataFr
     return levels, roots
 
 
-def descended(roots: DataFrame, levels: list[DataFrame], wanted: DataFrame) -> DataFrame:
+def descended(roots: DataFrame, levels: list[DataFrame], wanted: DataFrame, run: RunTables, name: str) -> DataFrame:
     """Walk from each tree's root to the wanted leaves.
 
     ``roots`` has tree, digest, height and ``path``, what was collected above
@@ -83,7 +86,8 @@ def descended(roots: DataFrame, levels: list[DataFrame], wanted: DataFrame) -> D
     Gives leaf, digest, ``top`` (the tree's root) and path."""
     digit = lambda rank: F.col(rank).bitwiseAND((1 << DIGIT_BITS) - 1).cast("int").alias("digit")
     parent = F.shiftright("rank", DIGIT_BITS).alias("rank")
-    requests = [wanted.where("size > 1").groupBy("tree", parent).agg(F.collect_list(F.struct(digit("rank"), "leaf")).alias("requests"))]
+    grouped = wanted.where("size > 1").groupBy("tree", parent).agg(F.collect_list(F.struct(digit("rank"), "leaf")).alias("requests"))
+    requests = [run.fixed(grouped, name)]
     for _ in levels[1:]:
         requests.append(requests[-1].groupBy("tree", parent).agg(F.collect_list(F.struct(digit("rank"))).alias("requests")))
     starts = roots.withColumn("top", F.col("digest")).withColumn("rank", F.lit(0).cast("long"))
@@ -130,19 +134,21 @@ def build_manifest(leaves: DataFrame, run: RunTables) -> Manifest:
     return Manifest(root and root["digest"], sources, source_levels, rows, row_levels)
 
 
-def proofs(manifest: Manifest, requested: DataFrame | None = None) -> DataFrame:
+def proofs(manifest: Manifest, run: RunTables, requested: DataFrame | None = None) -> DataFrame:
     """Path of every requested leaf (``manifest.rows`` or some of them; by
     default all) from the leaf up to the root: leaf (its row), subroot, and
-    ``path``: at each level, the digests before and after its own, joined."""
+    ``path``: at each level, the digests before and after its own, joined.  ``run``
+    holds the tables written on the way; take a new one for each call."""
     requested = manifest.rows if requested is None else requested
     top = manifest.sources.select("tree", "rank", "size", F.struct("branch", "height").alias("leaf"))
     start = manifest.sources.limit(1).select(
         "tree", F.lit(manifest.root).alias("digest"), height(F.col("size")).alias("height"), F.array().cast(PATH).alias("path"))
-    branches = descended(start, manifest.source_levels, top).select(
-        F.col("leaf.branch").alias("tree"), "digest", F.col("leaf.height").alias("height"), "path")
+    branches = run.fixed(descended(start, manifest.source_levels, top, run, "source-requests").select(
+        F.col("leaf.branch").alias("tree"), "digest", F.col("leaf.height").alias("height"), "path"), "branches")
     content = [x for x in requested.columns if x not in ("tree", "rank", "size")]
     wanted = requested.select("tree", "rank", "size", F.struct(*content).alias("leaf"))
-    return descended(branches, manifest.row_levels, wanted).select("leaf", F.col("top").alias("subroot"), F.reverse("path").alias("path"))
+    found = descended(branches, manifest.row_levels, wanted, run, "row-requests")
+    return found.select("leaf", F.col("top").alias("subroot"), F.reverse("path").alias("path"))
 
 
 def folded(digest: Column, path: Column) -> Column:

@@ -95,7 +95,7 @@ def run_filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     toxic_lost, shapley."""
     run = RunTables(spark, "filters")
     fails = run.fixed(failed_filters(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), run), "fails")
-    run.drop("shards", "dictionary", "rows")
+    run.drop("shards", "rows")
     return filter_interactions(fails)
 
 
@@ -117,8 +117,9 @@ def run_dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("digest"),
                          F.when(held_out(), digest(lowered)).alias("tampered"))
-    manifest = build_manifest(leaves, RunTables(spark, "manifest"))
+    run = RunTables(spark, "manifest")
+    manifest = build_manifest(leaves, run)
     shown = F.coalesce("leaf.tampered", "leaf.digest")
-    return (proofs(manifest).withColumn("root", F.lit(manifest.root).cast("string")).withColumn("folded_root", folded(shown, F.col("path")))
+    return (proofs(manifest, run).withColumn("root", F.lit(manifest.root).cast("string")).withColumn("folded_root", folded(shown, F.col("path")))
             .select("leaf.doc_id", F.col("leaf.digest").alias("leaf"), "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -51,7 +51,7 @@ def found(spark, rows, name="manifest"):
     leaves = docs.select("doc_id", "source", row_digest(F.col("doc_id"), F.col("source"), F.col("text")).alias("digest"),
                          F.lit("x").alias("children"), F.lit(1).alias("height"))
     manifest = build_manifest(leaves, RunTables(spark, name))
-    shown = proofs(manifest).select("*", folded(F.col("leaf.digest"), F.col("path")).alias("back"), siblings_digest(F.col("path")).alias("proof"))
+    shown = proofs(manifest, RunTables(spark, name)).select("*", folded(F.col("leaf.digest"), F.col("path")).alias("back"), siblings_digest(F.col("path")).alias("proof"))
     got = shown.collect()
     assert all(x.back == manifest.root for x in got)
     return manifest, sorted((str(x.leaf.doc_id), x.leaf.digest, x.subroot, manifest.root, x.proof) for x in got)
@@ -74,7 +74,7 @@ def test_repeated_rows_and_nulls_are_leaves(spark):
 def test_some_leaves_and_changed_ones(spark):
     rows = [(i, "ab"[i % 2], f"t{i}") for i in range(80)]
     manifest, everything = found(spark, rows)
-    some = proofs(manifest, manifest.rows.where("doc_id in (3, 40, 41)"))
+    some = proofs(manifest, RunTables(spark, "some"), manifest.rows.where("doc_id in (3, 40, 41)"))
     shown = some.select("leaf.doc_id", siblings_digest(F.col("path")).alias("proof"), folded(F.sha2("leaf.digest", 256), F.col("path")).alias("back"))
     got = shown.collect()
     assert {(str(x.doc_id), x.proof) for x in got} == {(x[0], x[4]) for x in everything if x[0] in ("3", "40", "41")}
