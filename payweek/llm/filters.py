@@ -2,12 +2,13 @@
 
 Words are counted with a sparse document-term matrix, built in three steps:
 
-1. Consecutive documents form a shard of a few megabytes.  Its words get
+1. Consecutive documents form a shard of some megabytes.  Its words get
    numbers within the shard, and its rows are kept in compressed sparse row
    form: row offsets, word numbers and counts.
 2. The vocabularies of all shards are merged into one dictionary, which gives
-   every word of the corpus one number.  A word in every document is one entry
-   a shard here, so frequent words are no burden.
+   every word of the corpus one number.  They are cut into parts by word hash,
+   as many as their measured size asks for.  A word in every document is one
+   entry a shard here, so frequent words are no burden.
 3. Each shard's word numbers are replaced by those of the dictionary.
 
 A row's sum is then the number of words of its document, and its number of
@@ -24,31 +25,65 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from payweek.llm.wordhash import words as hashed_words
 from payweek.scratch import RunTables
 
 #: Text of one shard; a longer document is a shard of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 6 << 20
+#: Vocabulary text that one task merges at a time.
+PART_BYTES = 8 << 20
+#: Bits of a word's number within its part of the dictionary.
+PART_BITS = 40
 FILTERS = "ABCDE"
 
 
+def squeezed(values: np.ndarray) -> pa.Array:
+    """One binary value: the numbers' bytes, compressed."""
+    return pa.array([pa.compress(values.tobytes(), "zstd", asbytes=True)], pa.binary())
+
+
+def restored(packed: pa.Scalar, kind: type, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), count * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """Hashes of single words; they only decide where a word is handled."""
+    offsets = np.frombuffer(vocabulary.buffers()[1], np.int64)[vocabulary.offset:vocabulary.offset + len(vocabulary) + 1]
+    data = np.frombuffer(vocabulary.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return hashed_words(data, offsets - offsets[0])[0]
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Text number of every word, and the words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+    text, words = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy())), split.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    return text[real.to_numpy(zero_copy_only=False)], words.filter(real)
+
+
+def joined(words: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """Texts made of the words between each two cuts."""
+    lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words)
+    return pc.binary_join(lists, pa.scalar(" ", words.type)).cast(pa.string())
+
+
 def shard_writer(shard_bytes: int):
-    """Rows (about, text) -> shards with word numbers of their own."""
+    """Rows (about, text) -> shards with word numbers of their own.  A shard's
+    vocabulary is ordered by word hash; its entries are row * n_terms + number,
+    each as its distance from the one before."""
 
     def shard(about: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-        words = split.flatten()
-        real = pc.greater(pc.binary_length(words), 0)
-        words, row = words.filter(real).dictionary_encode(), row[real.to_numpy(zero_copy_only=False)]
-        width = max(1, len(words.dictionary))
-        entries, counts = np.unique(row * width + words.indices.to_numpy(), return_counts=True)
-        offsets = np.searchsorted(entries, np.arange(len(texts) + 1) * width)
+        row, words = split_words(texts)
+        words = words.dictionary_encode()
+        order = np.argsort(word_hashes(words.dictionary), kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        entries, counts = np.unique(row * len(order) + number[words.indices.to_numpy()], return_counts=True)
         return pa.record_batch({
             "about": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), about),
-            "offsets": pa.array([offsets.astype(np.int64).tobytes()], pa.binary()),
-            "numbers": pa.array([(entries % width).astype(np.int32).tobytes()], pa.binary()),
-            "counts": pa.array([counts.astype(np.int32).tobytes()], pa.binary()),
-            "words": pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary.cast(pa.string()))})
+            "n_terms": pa.array([len(order)]), "n_entries": pa.array([len(entries)]),
+            "entries": squeezed(np.diff(entries, prepend=0)), "counts": squeezed(counts.astype(np.int32)),
+            "words": joined(words.dictionary.take(pa.array(order)), np.array([0, len(order)]))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,19 +97,62 @@ def shard_writer(shard_bytes: int):
     return run
 
 
-def renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards with the dictionary's word numbers (``terms``) instead of their own."""
-    for batch in batches:
-        columns = {name: batch.column(name) for name in ("about", "offsets", "counts")}
-        terms = []
-        for numbers, found in zip(batch.column("numbers"), batch.column("found")):
-            ids = found.values.to_numpy() if found.is_valid else np.zeros(0, np.int64)
-            terms.append(ids[np.frombuffer(numbers.as_py(), np.int32)].tobytes())
-        yield pa.record_batch(columns | {"terms": pa.array(terms, pa.binary())})
+def vocabulary_parts(parts: int):
+    """Rows (shard, words) -> (part, shard, first, words): the words of each
+    part of the dictionary, which are consecutive, and the first one's number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, text in zip(batch.column(0), batch.column(1)):
+                words = split_words(pa.array([text.as_py()]))[1]
+                part = (word_hashes(words) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                held, first = np.unique(part, return_index=True)
+                yield pa.record_batch({"part": pa.array(held.astype(np.int64)), "shard": pa.array([shard.as_py()] * len(held), pa.int64()),
+                                       "first": pa.array(first), "words": joined(words, np.append(first, len(words)))})
+    return run
+
+
+def numbered(part: int, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A part's different words in order, and the dictionary's number of each given word."""
+    coded = words.dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order)) + (part << PART_BITS)
+    return coded.dictionary.take(pa.array(order)), number[coded.indices.to_numpy()]
+
 
+def merged_terms(table: pa.Table) -> pa.Table:
+    """The dictionary's numbers of each shard's words of one part."""
+    row, words = split_words(table["words"].combine_chunks())
+    terms = numbered(table["part"][0].as_py(), words)[1]
+    cuts = np.searchsorted(row, np.arange(len(table) + 1))
+    return pa.table({"shard": table["shard"], "first": table["first"],
+                     "terms": pa.array([terms[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
-def term_matrix(docs: DataFrame, about: list[str], run: RunTables, text: str = "text",
-                shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
+
+def dictionary_part(table: pa.Table) -> pa.Table:
+    part = table["part"][0].as_py()
+    words, _ = numbered(part, split_words(table["words"].combine_chunks())[1])
+    return pa.table({"word": words.cast(pa.string()), "term": pa.array(np.arange(len(words)) + (part << PART_BITS))})
+
+
+def renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards as compressed sparse rows with the dictionary's word numbers."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = {name: batch.column(name)[i] for name in ("n_terms", "n_entries", "entries", "counts", "found")}
+            n_terms, n_entries = row["n_terms"].as_py(), row["n_entries"].as_py()
+            terms = np.frombuffer(b"".join(x["terms"] for x in row["found"].as_py() or []), np.int64)
+            entries = np.cumsum(restored(row["entries"], np.int64, n_entries))
+            about = batch.column("about").slice(i, 1)
+            offsets = np.searchsorted(entries, np.arange(len(about[0]) + 1) * n_terms)
+            binary = lambda values: pa.array([values.tobytes()], pa.binary())
+            yield pa.record_batch({"about": about, "offsets": binary(offsets.astype(np.int64)),
+                                   "terms": binary(terms[entries % max(1, n_terms)]),
+                                   "counts": binary(restored(row["counts"], np.int32, n_entries))})
+
+
+def term_matrix(docs: DataFrame, about: list[str], run: RunTables, text: str = "text", shard_bytes: int = SHARD_BYTES,
+                part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
     """Sparse document-term matrix of all texts, and its dictionary.
 
     Words are runs of characters other than ASCII white space.  A row of the
@@ -85,16 +163,17 @@ def term_matrix(docs: DataFrame, about: list[str], run: RunTables, text: str = "
     is an empty row.  ``run`` holds the tables written on the way."""
     kept = docs.select(F.struct(*about).alias("about"), F.col(text).cast("string").alias("text"))
     inner = kept.schema["about"].dataType.simpleString()
-    shards = run.fixed(kept.mapInArrow(shard_writer(shard_bytes),
-                                       f"about array<{inner}>, offsets binary, numbers binary, counts binary, words array<string>")
+    shards = run.fixed(kept.mapInArrow(shard_writer(shard_bytes), f"about array<{inner}>, n_terms long, n_entries long, entries binary, "
+                                                                  "counts binary, words string")
                        .withColumn("shard", F.monotonically_increasing_id()), "shards")
-    places = shards.select("shard", F.posexplode("words").alias("number", "word"))
-    dictionary = run.fixed(places.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    pairs = F.array_sort(F.collect_list(F.struct("number", "term")))
-    found = places.join(dictionary, "word").groupBy("shard").agg(pairs["term"].alias("found"))
+    size = shards.agg(F.sum(F.octet_length("words").cast("long"))).first()[0] or 0
+    words = (shards.select("shard", "words").mapInArrow(vocabulary_parts(size // part_bytes + 1), "part long, shard long, first long, words string")
+             .groupBy("part"))
+    terms = words.applyInArrow(merged_terms, "shard long, first long, terms binary")
+    found = terms.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("first", "terms"))).alias("found"))
     matrix = (shards.drop("words").join(found, "shard", "left").drop("shard")
-              .mapInArrow(renumbered, f"about array<{inner}>, offsets binary, counts binary, terms binary"))
-    return matrix, dictionary
+              .mapInArrow(renumbered, f"about array<{inner}>, offsets binary, terms binary, counts binary"))
+    return matrix, words.applyInArrow(dictionary_part, "word string, term long")
 
 
 def row_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

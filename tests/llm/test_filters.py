@@ -56,7 +56,7 @@ def test_no_documents(spark):
 def test_matrix_holds_every_word_under_one_number(spark):
     texts = odd_texts(random.Random(4))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    matrix, dictionary = term_matrix(docs, ["doc_id"], RunTables(spark, "matrix"), shard_bytes=2000)
+    matrix, dictionary = term_matrix(docs, ["doc_id"], RunTables(spark, "matrix"), shard_bytes=2000, part_bytes=500)
     words = {x.term: x.word for x in dictionary.collect()}
     found = {}
     for shard in matrix.collect():
