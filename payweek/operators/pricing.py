@@ -5,13 +5,14 @@ worker with k rate entries (namesakes, the same badge in two departments)
 appears k times and is billed k times; nothing is deduplicated, so billed
 hours reconcile with the sheets' own results.  No broadcast hint is forced:
 the rate card grows with the workforce, so Spark picks broadcast or
-sort-merge from its statistics and AQE re-plans at runtime; AQE's skew-join
-handling splits a hot key (such as the null name key) across tasks.
+sort-merge from its statistics and AQE re-plans at runtime.  Lines without a
+name match entries without one; as there may be very many, they are spread
+over several tasks, each with its own copy of the few nameless entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from payweek.functions import money
 from payweek.functions.overtime import weekly_overtime, weekly_regular
@@ -37,21 +38,37 @@ def _prefixed(rates: DataFrame, cols: list[str]) -> DataFrame:
     return rates.select(*[F.col(c).alias(f"r_{c}") for c in cols])
 
 
+#: Tasks that share the lines without a name.
+NAMELESS_SHARES = 64
+
+
+def _line_share(key: str) -> Column:
+    """Which task's share a line belongs to: 0 for all that have a name."""
+    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64("line_id"), F.lit(NAMELESS_SHARES)).cast("int")).otherwise(0)
+
+
+def _in_every_share(rates: DataFrame) -> DataFrame:
+    """Rate entries with their share; those without a name are in all."""
+    shares = F.when(F.col("r_full_key").isNull(), F.sequence(F.lit(0), F.lit(NAMELESS_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    return rates.withColumn("r_share", F.explode(shares))
+
+
 def join_rates_by_name(lines: DataFrame, rates: DataFrame, rate_cols: list[str]) -> DataFrame:
     """Left join each line to the rate entries of the same building (exact,
     both non-null) with an equal full_key (null matches null).  Rate columns
     arrive prefixed ``r_``."""
     r = _prefixed(rates, sorted(set(rate_cols) | {"building", "full_key", "rate_id"}))
     cond = ((F.col("building") == F.col("r_building"))
-            & F.col("full_key").eqNullSafe(F.col("r_full_key")))
-    return lines.join(r, cond, "left")
+            & F.col("full_key").eqNullSafe(F.col("r_full_key")) & (_line_share("full_key") == F.col("r_share")))
+    return lines.join(_in_every_share(r), cond, "left").drop("r_share")
 
 
 def join_rates_by_name_parts(lines: DataFrame, rates: DataFrame, rate_cols: list[str]) -> DataFrame:
     """Left join each line's parts_key to rate full_key in any building
     (null matches null)."""
     r = _prefixed(rates, sorted(set(rate_cols) | {"full_key", "rate_id"}))
-    return lines.join(r, F.col("parts_key").eqNullSafe(F.col("r_full_key")), "left")
+    cond = F.col("parts_key").eqNullSafe(F.col("r_full_key")) & (_line_share("parts_key") == F.col("r_share"))
+    return lines.join(_in_every_share(r), cond, "left").drop("r_share")
 
 
 def join_rates_by_employee(weeks: DataFrame, rates: DataFrame, rate_cols: list[str]) -> DataFrame:

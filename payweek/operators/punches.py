@@ -11,6 +11,9 @@ PUNCH_COLUMNS = ["punch_id", "src_file", "src_row", "warehouse_no", "group_name"
                  "employee_no", "agency", "last_name", "first_name", "check_time",
                  "all_time", "exported_at"]
 
+# What a punch's hours depend on.
+BILLED_COLUMNS = ["warehouse_no", "group_name", "employee_no", "agency", "last_name", "first_name", "check_time", "all_time"]
+
 # Reasons a punch cannot be billed, in the order they are tested.
 UNBILLABLE_REASONS = ["bad_time", "no_building", "no_employee", "no_agency",
                       "no_group", "no_name"]
@@ -43,6 +46,15 @@ def current_punches(punches: DataFrame, latest: bool = True,
     return agg.select("punch_id", *[value.alias(c) for c, value in row.items()], "exported_at")
 
 
+def first_and_current_punches(punches: DataFrame) -> DataFrame:
+    """Two rows per punch_id, told apart by ``state``: its 'first' and its
+    'current' export, from one aggregate."""
+    row = F.struct(*BILLED_COLUMNS)
+    states = F.array(*[F.struct(F.lit(state).alias("state"), F.col(state).alias("row")) for state in ("first", "current")])
+    return (punches.groupBy("punch_id").agg(F.min_by(row, F.col("exported_at")).alias("first"), F.max_by(row, F.col("exported_at")).alias("current"))
+            .select("punch_id", F.inline(states)).select("punch_id", "state", "row.*"))
+
+
 def with_check_time(punches: DataFrame) -> DataFrame:
     """Add check_ts, work_date (the check-in date: a night shift passing
     midnight stays on it), period (Monday on or before) and valid."""
@@ -83,12 +95,16 @@ def classified_punches(punches: DataFrame, site_map: DataFrame,
             .withColumn("reason", unbillable_reason()))
 
 
-def usable_punches(punches: DataFrame, site_map: DataFrame,
-                   latest: bool = True) -> DataFrame:
-    """Current punches that can reach a worker-week, names lower-cased and
-    ``hours`` = all_time (NaN already null)."""
-    return (classified_punches(punches, site_map, latest=latest)
-            .where(F.col("reason").isNull())
+def usable_versions(versions: DataFrame, site_map: DataFrame) -> DataFrame:
+    """Those of the given exports that can reach a worker-week, names
+    lower-cased and ``hours`` = all_time (NaN as null)."""
+    return (with_site(with_check_time(versions), site_map, ("building",)).where(unbillable_reason().isNull())
             .withColumn("last_name", F.lower("last_name"))
             .withColumn("first_name", F.lower("first_name"))
-            .withColumn("hours", F.col("all_time")))
+            .withColumn("hours", nan_to_null("all_time")))
+
+
+def usable_punches(punches: DataFrame, site_map: DataFrame, latest: bool = True) -> DataFrame:
+    """Current punches that can reach a worker-week; see ``usable_versions``.
+    Only the columns that hours depend on are read."""
+    return usable_versions(current_punches(punches, latest=latest, columns=BILLED_COLUMNS), site_map)

@@ -40,15 +40,13 @@ def punch_versions(punches: DataFrame, site_map: DataFrame, delay: int) -> DataF
     """Usable versions of every punch with the closes at which they start to
     count (``opens``) and stop to (``ends``, null for the latest).  A version
     replaced before it was ever billed is left out."""
-    distinct = punches.select(*[c for c in P.PUNCH_COLUMNS if not c.startswith("src_")]).dropDuplicates(["punch_id", "exported_at"])
+    distinct = punches.select("punch_id", "exported_at", *P.BILLED_COLUMNS).dropDuplicates(["punch_id", "exported_at"])
     replaced_at = F.lead("exported_at").over(Window.partitionBy("punch_id").orderBy("exported_at"))
-    parsed = P.with_site(P.with_check_time(distinct.withColumn("replaced_at", replaced_at)), site_map, ("building",))
-    return (parsed.where(P.unbillable_reason().isNull())
-            .withColumn("last_name", F.lower("last_name")).withColumn("first_name", F.lower("first_name"))
+    return (P.usable_versions(distinct.withColumn("replaced_at", replaced_at), site_map)
             .withColumn("opens", close_after(F.col("period"), F.col("exported_at"), delay))
             .withColumn("ends", close_after(F.col("period"), F.col("replaced_at"), delay))
             .where("ends is null or ends > opens")
-            .select(*H.WORKER_KEY, "work_date", P.nan_to_null("all_time").alias("hours"), "opens", "ends"))
+            .select(*H.WORKER_KEY, "work_date", "hours", "opens", "ends"))
 
 
 def hours_changes(versions: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from payweek.functions import money
 from payweek.operators import hours as H
 from payweek.operators import punches as P
+from payweek.operators.partitions import only_partitions, write_partitioned, write_whole
 from payweek.operators.pricing import marked_up_rates, rate_entries, timesheet_lines
+from payweek.plans.kept_weeks import UNIT, UNIT_BUCKETS, UNITS, KeptWeeks, badge_bucket
 from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
@@ -25,31 +27,6 @@ INGESTED_PUNCH_COLUMNS = ["punch_id", "period", "work_date", "check_ts", "wareho
                           "first_name", "hours", "src_file", "src_row", "exported_at"]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def write_whole(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the whole table, partitions that have no rows any more too."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def replace_units(df: DataFrame, units: DataFrame, path: str) -> None:
-    """Replace the partitions named in ``units``.  One without rows in ``df``
-    gets a blank row instead, so that its old rows go; ``filled`` hides it."""
-    keys = units.columns
-    blank = units.distinct().join(df.select(*keys), keys, "left_anti")
-    write_partitioned(df.unionByName(blank, allowMissingColumns=True), path, keys)
-
-
-def filled(table: DataFrame) -> DataFrame:
-    """Worker-weeks of a table written by ``replace_units``; each has a badge number."""
-    return table.where(F.col("employee_no").isNotNull())
-
-
 # ---- punches -------------------------------------------------------------
 
 def ingest_punches(punches: DataFrame, site_map: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,20 +124,29 @@ def run_rate_card_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- punch correction upsert -------------------------------------------------
 
-def apply_punch_batch(batch: DataFrame, versions_path: str) -> None:
-    """Record one batch of punch exports in the version log.
+#: Hash buckets of punch_id that the upsert's tables are cut into; keep it for the life of the tables.
+PUNCH_BUCKETS = 32
+
 
-    The log is partitioned by export day; a batch is merged with what its
-    days already hold and rewrites only them.  A day may arrive in parts, and
-    applying a batch twice, or batches in any order, leaves the same log."""
+def apply_punch_batch(batch: DataFrame, versions_path: str, current_path: str | None = None, buckets: int = PUNCH_BUCKETS) -> None:
+    """Merge one batch of punch exports into the version table and, if given,
+    the table of current punches.
+
+    Both are cut into hash buckets of punch_id.  Only the buckets of the
+    batch's punches are read and rewritten.  Applying a batch twice, in parts,
+    or after later ones leaves the same tables."""
     spark = batch.sparkSession
     run = RunTables(spark, "punch-batches")
-    rows = run.fixed(batch.withColumn("export_day", F.to_date("exported_at")), "batch")
+    rows = run.fixed(batch.withColumn("bucket", F.pmod(F.xxhash64("punch_id"), F.lit(buckets)).cast("int")), "batch")
+    everything = rows
     if path_exists(spark, versions_path):
         held = spark.read.schema(rows.schema).parquet(versions_path)
-        rows = rows.unionByName(held.join(rows.select("export_day").distinct(), "export_day", "left_semi"))
-    merged = run.fixed(rows.dropDuplicates(["punch_id", "exported_at"]), "merged")
-    write_partitioned(merged, versions_path, ["export_day"])
+        everything = rows.unionByName(only_partitions(held, rows.select("bucket")))
+    merged = run.fixed(everything.dropDuplicates(["punch_id", "exported_at"]), "merged")
+    write_partitioned(merged, versions_path, ["bucket"])
+    if current_path:
+        current = current_from_versions(merged).withColumn("bucket", F.pmod(F.xxhash64("punch_id"), F.lit(buckets)).cast("int"))
+        write_partitioned(current, current_path, ["bucket"])
     run.drop("batch", "merged")
 
 
@@ -184,15 +170,11 @@ def replaced_records(versions: DataFrame) -> DataFrame:
 
 def run_punch_correction_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge punch exports into the current table and list replaced records.
-
-    All export days are applied as one batch write (any grouping gives the
-    same log); the current table is then compacted from the log."""
+    All exports are applied as one batch; any grouping gives the same tables."""
     root = job_dir(spark, "punch_correction_upsert", base_dir)
     versions_path = os.path.join(root, "versions")
-    apply_punch_batch(PayrollTables(spark, base_dir).punches, versions_path)
-    versions = spark.read.parquet(versions_path)
-    current_from_versions(versions).write.mode("overwrite").parquet(os.path.join(root, "current"))
-    return replaced_records(versions)
+    apply_punch_batch(PayrollTables(spark, base_dir).punches, versions_path, os.path.join(root, "current"))
+    return replaced_records(spark.read.parquet(versions_path))
 
 
 # ---- incremental rebill -----------------------------------------------------
@@ -200,16 +182,6 @@ def run_punch_correction_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 WEEK_MEASURES = ["weekly_total", "reg_hours", "ot_hours"]
 
 
-def affected_units(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
-    """(period, employee_no) pairs whose hours may change: those of the
-    touched records' earlier and current versions."""
-    def units(cur):
-        return (cur.join(touched, "punch_id", "left_semi")
-                .where(F.col("period").isNotNull() & F.col("employee_no").isNotNull())
-                .select("period", "employee_no"))
-    return units(before).unionByName(units(after)).distinct()
-
-
 def week_changes(old_weeks: DataFrame, new_weeks: DataFrame) -> DataFrame:
     """Worker-weeks added, changed or removed between two states."""
     o = old_weeks.select(*H.WORKER_KEY, *[F.col(m).alias(f"o_{m}") for m in WEEK_MEASURES],
@@ -229,48 +201,60 @@ def week_changes(old_weeks: DataFrame, new_weeks: DataFrame) -> DataFrame:
             .select(*H.WORKER_KEY, "change", *WEEK_MEASURES))
 
 
-def rebill_after_cutoff(punches: DataFrame, site_map: DataFrame, cutoff) -> DataFrame:
-    """Worker-weeks whose hours change once the exports at or after
-    ``cutoff`` are applied, recomputing only the weeks they touch."""
-    old = punches.where(F.col("exported_at") < cutoff)
-    touched = punches.where(F.col("exported_at") >= cutoff).select("punch_id").distinct()
-    before = P.classified_punches(old, site_map)
-    after = P.classified_punches(punches, site_map)
-    units = affected_units(before, after, touched)
-
-    def weeks(classified):
-        usable = (classified.where(F.col("reason").isNull())
-                  .join(units, ["period", "employee_no"], "left_semi")
-                  .withColumn("last_name", F.lower("last_name"))
-                  .withColumn("first_name", F.lower("first_name"))
-                  .withColumn("hours", F.col("all_time")))
-        return H.west_weekly_hours(usable)
-
-    return week_changes(weeks(before), weeks(after))
-
-
-def apply_week_changes(table_path: str, changes: DataFrame, staging_path: str) -> None:
-    """Update the week-partitioned hours table in place: the periods with
-    changes are rebuilt in a staging folder and then swapped in by dynamic
-    partition overwrite (both steps are idempotent, so a restart repeats
-    them with the same result)."""
-    spark = changes.sparkSession
-    table = filled(spark.read.parquet(table_path))
-    periods = changes.select("period").distinct()
-    keep = (table.join(periods, "period", "left_semi")
-            .join(changes.select(*H.WORKER_KEY), H.WORKER_KEY, "left_anti"))
-    new_rows = (changes.where(F.col("change") != "removed")
-                .select(*H.WORKER_KEY, *WEEK_MEASURES))
-    (keep.unionByName(new_rows).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("period").parquet(staging_path))
-    replace_units(spark.read.schema(table.schema).parquet(staging_path), periods, table_path)
+def placed_punches(punches: DataFrame, places_path: str, run: RunTables, buckets: int, anew: bool) -> tuple[DataFrame, DataFrame]:
+    """Newest version of each punch of a batch with the unit it was in before,
+    and the batch's new rows of the kept index.
+
+    The index says for every punch which export is current and where it is
+    placed.  It is cut into hash buckets of punch_id, so finding the earlier
+    places of a few punches reads a few of them."""
+    spark = punches.sparkSession
+    parsed = P.with_check_time(P.current_punches(punches)).select(*P.PUNCH_COLUMNS, "work_date", "period")
+    id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
+    batch = run.fixed(parsed.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket), "batch")
+    place = batch.select("punch_id", "exported_at", *UNIT, "id_bucket")
+    held = place.limit(0)
+    if not anew and path_exists(spark, places_path):
+        held = only_partitions(spark.read.schema(place.schema).parquet(places_path), batch.select("id_bucket"))
+    held = run.fixed(held, "places")
+    earlier = held.select("punch_id", F.col("exported_at").alias("before"), F.struct(*UNIT).alias("old"))
+    newer = batch.join(earlier, "punch_id", "left").where("before is null or exported_at > before")
+    units = F.filter(F.array("old"), lambda x: x["period"].isNotNull()).cast(UNITS).alias("units")
+    latest = newer.select(*P.PUNCH_COLUMNS, "work_date", *UNIT, units)
+    places = held.unionByName(place).groupBy("punch_id", "id_bucket").agg(
+        F.max_by(F.struct("exported_at", *UNIT), F.col("exported_at")).alias("row")).select("punch_id", "row.*", "id_bucket")
+    return latest, run.fixed(places, "new-places")
+
+
+def apply_exports(punches: DataFrame, site_map: DataFrame, root: str, changes_path: str | None = None,
+                  buckets: int = UNIT_BUCKETS, anew: bool = False) -> None:
+    """Apply punch exports to the kept worker-weeks under ``root``; only the
+    units they touch are read and rewritten.  The worker-weeks that change are
+    written to ``changes_path``.  With ``anew`` the tables are replaced whole."""
+    run, kept = RunTables(punches.sparkSession, "rebill"), KeptWeeks(root, site_map, buckets)
+    places_path = os.path.join(root, "places")
+    latest, places = placed_punches(punches, places_path, run, buckets, anew)
+    update = kept.prepare(latest, run, anew)
+    if changes_path:
+        week_changes(update.before, update.weeks).write.mode("overwrite").parquet(changes_path)
+    kept.store(update, anew)
+    (write_whole if anew else write_partitioned)(places, places_path, ["id_bucket"])
+    run.drop("batch", "places", "new-places")
+
+
+PROGRESS = "through timestamp_ntz, exports long"
 
 
 def run_incremental_week_rebill(spark: SparkSession, base_dir: str,
                                 cutoff: str | None = None) -> DataFrame:
     """Rebill the worker-weeks touched by exports at or after ``cutoff``
     (text such as '2024-06-01 00:00:00'; default: three weeks before the
-    Monday of the last export)."""
+    Monday of the last export).
+
+    The hours table is kept between runs together with the time of the last
+    export in it.  A run applies what has come since.  It only starts anew if
+    the table already holds exports from after the cutoff, if old exports have
+    been delivered late, or if the last run was stopped halfway."""
     t = PayrollTables(spark, base_dir)
     punches = t.punches
     if cutoff is None:
@@ -278,16 +262,17 @@ def run_incremental_week_rebill(spark: SparkSession, base_dir: str,
         cutoff = punches.agg(F.date_format(F.date_sub(monday, 21), "yyyy-MM-dd")).first()[0]
     cutoff = F.lit(str(cutoff)).cast("timestamp_ntz")
     root = job_dir(spark, "incremental_week_rebill", base_dir)
-    table_path = os.path.join(root, "weekly_hours")
-    before = H.west_weekly_hours(P.usable_punches(punches.where(F.col("exported_at") < cutoff),
-                                                  t.site_map))
-    # The state before the new exports replaces the table whole (a partition
-    # overwrite could keep weeks of an earlier run); the changes are then
-    # applied in place.
-    (before.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("period").parquet(table_path))
-    changes = rebill_after_cutoff(punches, t.site_map, cutoff)
-    changes.write.mode("overwrite").parquet(os.path.join(root, "changes"))
-    changes = spark.read.parquet(os.path.join(root, "changes"))
-    apply_week_changes(table_path, changes, os.path.join(root, "staging"))
-    return changes.select(*H.WORKER_KEY, "change", *WEEK_MEASURES)
+    progress, changes = os.path.join(root, "progress"), os.path.join(root, "changes")
+    done = spark.read.schema(PROGRESS).parquet(progress).where(F.col("through") < cutoff).first() if path_exists(spark, progress) else None
+    if done and punches.where(F.col("exported_at") <= F.lit(done["through"])).count() != done["exports"]:
+        done = None
+    # Without progress on record, a run that is stopped from here on makes the next one start anew.
+    spark.createDataFrame([], PROGRESS).write.mode("overwrite").parquet(progress)
+    earlier = punches.where(F.col("exported_at") < cutoff)
+    if done:
+        earlier = earlier.where(F.col("exported_at") > F.lit(done["through"]))
+    apply_exports(earlier, t.site_map, root, anew=not done)
+    apply_exports(punches.where(F.col("exported_at") >= cutoff), t.site_map, root, changes)
+    (punches.agg(F.max("exported_at").alias("through"), F.count("*").alias("exports")).where("through is not null")
+     .write.mode("overwrite").parquet(progress))
+    return spark.read.parquet(changes).select(*H.WORKER_KEY, "change", *WEEK_MEASURES)

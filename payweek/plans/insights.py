@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from payweek.functions.text import clean_text
+from payweek.operators import hours as H
 from payweek.operators import punches as P
-from payweek.operators.pricing import join_rates_by_employee, rate_entries, timesheet_lines
-from payweek.operators.reports import group_sums, total_rows
+from payweek.operators.pricing import PRICE_RATE_COLS, join_rates_by_employee, price_hours, rate_entries, timesheet_lines
 from payweek.plans import east, west
+from payweek.scratch import RunTables
 from payweek.sources.tables import PayrollTables
 
 
@@ -105,22 +106,21 @@ def hours_reconciliation(east_details: DataFrame, west_details: DataFrame,
                          lines: DataFrame, weeks: DataFrame) -> DataFrame:
     """Per report and period: hours on total rows, on subtotal rows, in the
     source (lines or worker-weeks with an agency, each counted once), and
-    the hours duplicated by multiple rate matches."""
-    measures = {"reg_hours": None, "ot_hours": None}
+    the hours duplicated by multiple rate matches.
+
+    Subtotals and totals are summed from the details on their own, as two
+    grouping sets of one pass over them."""
+    hours = F.when(F.col("agency").isNotNull(), F.coalesce("reg_hours", F.lit(0.0)) + F.coalesce("ot_hours", F.lit(0.0)))
 
     def summary(details, report_keys):
-        sums = group_sums(details, report_keys, "agency", measures)
-        subs = sums.where(F.col("agency").isNotNull())
-        tots = total_rows(sums, report_keys, "agency", measures)
-        hours = F.col("reg_hours") + F.col("ot_hours")
-        s = subs.groupBy("period").agg(_sum0(hours).alias("subtotal_hours"))
-        t = tots.groupBy("period").agg(_sum0(hours).alias("total_hours"))
-        return t.join(s, "period", "full")
+        rows = (details.select(*report_keys, "agency", hours.alias("hours"))
+                .groupingSets([[*report_keys, "agency"], report_keys], *report_keys, "agency")
+                .agg(_sum0("hours").alias("hours"), F.grouping("agency").alias("is_total")))
+        return rows.groupBy("period").agg(_sum0(F.when(F.col("is_total") == 1, F.col("hours"))).alias("total_hours"),
+                                          _sum0(F.when(F.col("is_total") == 0, F.col("hours"))).alias("subtotal_hours"))
 
     def source(df):
-        return (df.where(F.col("agency").isNotNull()).groupBy("period")
-                .agg(_sum0(F.col("reg_hours") + F.coalesce("ot_hours", F.lit(0.0)))
-                     .alias("source_hours")))
+        return df.where(F.col("agency").isNotNull()).groupBy("period").agg(_sum0(hours).alias("source_hours"))
 
     parts = []
     for name, det, keys, src in [("east", east_details, ["period", "building"], lines),
@@ -211,26 +211,22 @@ def approx_weekly_hours_quantiles(weeks: DataFrame, accuracy: int = 10_000) -> D
 
 def correction_impact(punches: DataFrame, site_map: DataFrame, rate_card: DataFrame) -> DataFrame:
     """How later punch corrections change each agency's weekly west payable,
-    comparing the first export of every record with the latest."""
-    def payable(latest: bool, name: str) -> DataFrame:
-        weeks = west.weekly_hours_from_punches(punches, site_map, latest=latest)
-        det = west.west_details(weeks, rate_card).where(F.col("agency").isNotNull())
-        return det.groupBy("period", "agency").agg(_sum0("payable").alias(name))
+    comparing the first export of every record with the latest.
+
+    Both states of a worker-week go through one aggregate and one rate join."""
+    usable = P.usable_versions(P.first_and_current_punches(punches), site_map)
+    weeks = H.west_weekly_hours(usable, key=[*H.WORKER_KEY, "state"])
+    priced = price_hours(join_rates_by_employee(weeks, rate_card, PRICE_RATE_COLS))
+    payable = priced.groupBy("period", "agency").agg(*[
+        _sum0(F.when(F.col("state") == state, F.col("payable"))).alias(f"{state}_payable") for state in ("first", "current")])
 
     versions = punches.groupBy("punch_id").agg(
-        F.countDistinct("exported_at").alias("_versions"))
-    current = P.with_check_time(P.current_punches(punches))
-    corrected = (current.join(versions.where(F.col("_versions") >= 2), "punch_id", "left_semi")
-                 .where(F.col("agency").isNotNull() & F.col("period").isNotNull())
-                 .groupBy("period", "agency")
-                 .agg(F.count(F.lit(1)).alias("corrected_records")))
-    out = (payable(False, "first_payable")
-           .join(payable(True, "current_payable"), ["period", "agency"], "full")
-           .join(corrected, ["period", "agency"], "left")
-           .select("period", "agency",
-                   F.coalesce("first_payable", F.lit(0.0)).alias("first_payable"),
-                   F.coalesce("current_payable", F.lit(0.0)).alias("current_payable"),
-                   F.coalesce("corrected_records", F.lit(0)).cast("long").alias("corrected_records"))
+        F.max_by(F.struct("agency", "check_time"), F.col("exported_at")).alias("row"),
+        (F.min("exported_at") != F.max("exported_at")).alias("corrected")).where("corrected").select("row.*")
+    corrected = (P.with_check_time(versions).where(F.col("agency").isNotNull() & F.col("period").isNotNull())
+                 .groupBy("period", "agency").agg(F.count(F.lit(1)).alias("corrected_records")))
+    out = (payable.join(corrected, ["period", "agency"], "left")
+           .withColumn("corrected_records", F.coalesce("corrected_records", F.lit(0)).cast("long"))
            .withColumn("delta", F.col("current_payable") - F.col("first_payable")))
     return (out.where((F.abs("delta") > 1e-6) | (F.col("corrected_records") > 0))
             .select("period", "agency", "first_payable", "current_payable", "delta",
@@ -269,7 +265,8 @@ def run_overtime_share_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_hours_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice totals against subtotals and source hours per week."""
     t = PayrollTables(spark, base_dir)
-    weeks = west.weekly_hours_from_punches(t.punches, t.site_map)
+    # Written once: both the details and the source hours read the worker-weeks.
+    weeks = RunTables(spark, "reconciliation").fixed(west.weekly_hours_from_punches(t.punches, t.site_map), "weeks")
     return hours_reconciliation(east.east_details(t.timesheets, t.rate_card),
                                 west.west_details(weeks, t.rate_card),
                                 timesheet_lines(t.timesheets), weeks)

@@ -23,18 +23,12 @@ from payweek import schemas
 from payweek.functions.clock import parse_check_time, week_start
 from payweek.operators import hours as H
 from payweek.operators import punches as P
-from payweek.plans.ingest import filled, replace_units
+from payweek.operators.partitions import filled
+from payweek.plans.kept_weeks import UNIT_BUCKETS, UNITS, KeptWeeks, badge_bucket
 from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
 
-# Units of recomputation: a week and a hash bucket of the badge number, so a
-# late correction rebuilds only a slice of one week.  The default suits small
-# inputs; a large deployment passes more buckets (the same number for the
-# life of a checkpoint, as the state records the buckets used).
-UNIT_BUCKETS = 8
-UNIT = ["period", "bucket"]
-
 # Columns of the overtime alerts (also when none has been raised yet).
 ALERT_SCHEMA = ("period date, employee_no bigint, agency string, building string, "
                 "group_name string, last_name string, first_name string, weekly_total double, "
@@ -107,8 +101,7 @@ def latest_versions(punches: DataFrame, buckets: int = UNIT_BUCKETS) -> DataFram
     Emitted in update mode, so each micro-batch yields the touched records
     with enough history to retract them from units they have left."""
     parsed = with_stream_check_time(punches)
-    bucket = F.pmod(F.xxhash64("employee_no"), F.lit(buckets)).cast("int")
-    placed = parsed.withColumn("bucket", bucket)
+    placed = parsed.withColumn("bucket", badge_bucket(buckets))
     unit = F.when(F.col("period").isNotNull(), F.struct("period", "bucket"))
     row = F.struct(*[F.col(c) for c in P.PUNCH_COLUMNS if c != "punch_id"],
                    "work_date", "period", "bucket")
@@ -120,71 +113,19 @@ def latest_versions(punches: DataFrame, buckets: int = UNIT_BUCKETS) -> DataFram
 class WeeklyHoursSink:
     """foreachBatch sink keeping the worker-week hours table current.
 
-    Folders under ``root``:
-
-    * ``log``     - versions and tombstones, partitioned by unit and batch;
-    * ``weeks``   - worker-week hours, partitioned by unit;
-    * ``alerts``  - first time a worker-week reached 40 regular hours.
-
-    Each batch writes its versions into its own (unit, batch) partitions, a
-    tombstone into every unit a record has left, then rebuilds only the
-    touched units from the log.  Rewriting a batch's own partitions makes a
-    replayed batch harmless."""
+    Beside the kept tables, ``alerts`` under ``root`` holds the first time a
+    worker-week reached 40 regular hours.  Each batch reads and rewrites only
+    the units it touches; a replayed batch leaves the same tables."""
 
     def __init__(self, root: str, site_map: DataFrame, buckets: int = UNIT_BUCKETS):
-        self.buckets = buckets
-        self.root = root
-        self.site_map = site_map
-        self.log = os.path.join(root, "log")
-        self.weeks = os.path.join(root, "weeks")
+        self.kept = KeptWeeks(root, site_map, buckets)
         self.alerts = os.path.join(root, "alerts")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.select("punch_id", "latest.*", "units")
-        current = (latest.select("punch_id", *[c for c in P.PUNCH_COLUMNS if c != "punch_id"],
-                                 "work_date", *UNIT, F.lit(False).alias("tombstone")))
-        moved = (latest.select("punch_id", "exported_at", "period", "bucket",
-                               F.explode("units").alias("u"))
-                 .where(~(F.col("u.period").eqNullSafe(F.col("period"))
-                          & F.col("u.bucket").eqNullSafe(F.col("bucket"))))
-                 .select("punch_id", "exported_at", F.col("u.period").alias("period"),
-                         F.col("u.bucket").alias("bucket"), F.lit(True).alias("tombstone")))
-        entries = (current.where(F.col("period").isNotNull())
-                   .unionByName(moved, allowMissingColumns=True)
-                   .withColumn("epoch", F.lit(epoch).cast("long")))
-        run = RunTables(spark, "weekly-hours")
-        entries = run.fixed(entries, "entries")
-        (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period", "bucket", "epoch").parquet(self.log))
-        self._rebuild(spark, run.fixed(entries.select(*UNIT).distinct(), "units"), entries.schema, epoch)
-        run.drop("entries", "units")
-
-    def _rebuild(self, spark: SparkSession, touched: DataFrame, schema, epoch: int) -> None:
-        # The join prunes the log to the touched partitions.
-        part = spark.read.schema(schema).parquet(self.log).join(touched, UNIT, "left_semi")
-        newest = part.groupBy("punch_id", "period", "bucket").agg(
-            F.max_by(F.struct(*[F.col(c) for c in part.columns
-                                if c not in ("punch_id", "period", "bucket")]),
-                     F.col("exported_at")).alias("r"))
-        live = (newest.select("punch_id", "period", "bucket", "r.*")
-                .where(~F.col("tombstone")))
-        sites = self.site_map.select("warehouse_no", "building")
-        usable = (live.join(sites, "warehouse_no", "left")
-                  .where(F.col("building").isNotNull() & F.col("employee_no").isNotNull()
-                         & F.col("agency").isNotNull() & F.col("group_name").isNotNull()
-                         & F.col("last_name").isNotNull() & F.col("first_name").isNotNull())
-                  .withColumn("last_name", F.lower("last_name"))
-                  .withColumn("first_name", F.lower("first_name"))
-                  .withColumn("hours", P.nan_to_null("all_time")))
-        weeks = (H.west_weekly_hours(usable)
-                 .withColumn("bucket", F.pmod(F.xxhash64("employee_no"),
-                                              F.lit(self.buckets)).cast("int")))
-        staged = os.path.join(self.root, "staging", f"epoch={epoch}")
-        weeks.write.mode("overwrite").parquet(staged)
-        weeks = spark.read.schema(weeks.schema).parquet(staged)
-        self._alert(spark, weeks, epoch)
-        replace_units(weeks, touched, self.weeks)
+        latest = batch.select("punch_id", "latest.*", F.col("units").cast(UNITS).alias("units"))
+        update = self.kept.prepare(latest, RunTables(batch.sparkSession, "weekly-hours"))
+        self._alert(batch.sparkSession, update.weeks, epoch)
+        self.kept.store(update)
 
     def _alert(self, spark: SparkSession, weeks: DataFrame, epoch: int) -> None:
         reached = weeks.where(F.col("reg_hours") >= 40.0)
@@ -249,7 +190,7 @@ def _weekly_stream_root(spark: SparkSession, base_dir: str) -> str:
 def run_punch_stream_weekly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream punch exports into the worker-week hours table and return it."""
     root = _weekly_stream_root(spark, base_dir)
-    return filled(spark.read.parquet(os.path.join(root, "weeks"))).select(
+    return filled(spark.read.parquet(os.path.join(root, "weekly_hours"))).select(
         *H.WORKER_KEY, "weekly_total", "reg_hours", "ot_hours")
 
 

@@ -4,6 +4,7 @@ to another week, and batches that hold part of a day.  All rows are made up."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from payweek import schemas
 from payweek.functions.clock import parse_check_time
 from payweek.functions.money import parse_currency
+from payweek.operators.partitions import filled
 from payweek.plans import ingest, west
 from payweek.session import job_dir
 from payweek.streaming import punches as streams
@@ -50,7 +52,7 @@ def test_late_punches_are_set_aside_and_others_reach_the_hours(spark, folder):
     late = streams.run_punch_stream_late_quarantine(spark, str(folder)).collect()
     assert [(x.punch_id, x.lag_days) for x in late] == [(3, 153)]
     root = job_dir(spark, "punch_stream_late_quarantine", str(folder))
-    hours = ingest.filled(spark.read.parquet(os.path.join(root, "hours", "weeks"))).collect()
+    hours = filled(spark.read.parquet(os.path.join(root, "hours", "weekly_hours"))).collect()
     assert [(x.period, x.weekly_total) for x in hours] == [(dt.date(2024, 6, 3), 9.0)]
 
 
@@ -77,7 +79,43 @@ def test_rebill_removes_a_week_that_lost_its_only_punch(spark, folder):
     changes = ingest.run_incremental_week_rebill(spark, str(folder), "2024-06-10 00:00:00").collect()
     assert sorted((x.period.day, x.change) for x in changes) == [(3, "removed"), (10, "added")]
     table = spark.read.parquet(os.path.join(job_dir(spark, "incremental_week_rebill", str(folder)), "weekly_hours"))
-    assert [x.period.day for x in ingest.filled(table).collect()] == [10]
+    assert [x.period.day for x in filled(table).collect()] == [10]
+
+
+def break_files(root: str, partition: str) -> int:
+    """Make the files of a partition unreadable."""
+    files = glob.glob(os.path.join(root, "**", partition, "**", "*.parquet"), recursive=True)
+    for path in files:
+        with open(path, "wb") as file:
+            file.write(b"not a table")
+    return len(files)
+
+
+def test_rebill_opens_only_the_weeks_that_change(spark, folder):
+    write(spark, folder, "punches.parquet", [JUNE, JANUARY])
+    ingest.run_incremental_week_rebill(spark, str(folder), "2024-06-04 00:00:00")
+    root = job_dir(spark, "incremental_week_rebill", str(folder))
+    assert break_files(root, "period=2024-01-01") == 2
+    write(spark, folder, "punches.parquet", [JUNE, JANUARY, punch(1, "2024-06-03 08:00:00", 5.0, "2024-06-08"), punch(1, "2024-06-11 08:00:00", 7.0, "2024-06-12")])
+    changes = ingest.run_incremental_week_rebill(spark, str(folder), "2024-06-10 00:00:00").collect()
+    assert sorted((x.period.day, x.change, x.weekly_total) for x in changes) == [(3, "removed", None), (10, "added", 7.0)]
+    # An old export that is delivered late is not in the kept table, so the next run starts anew.
+    write(spark, folder, "punches.parquet", [JUNE, JANUARY, punch(3, "2024-01-03 08:00:00", 1.0, "2024-01-04"), punch(4, "2024-06-20 08:00:00", 2.0, "2024-06-20")])
+    changes = ingest.run_incremental_week_rebill(spark, str(folder), "2024-06-15 00:00:00").collect()
+    assert [(x.period.day, x.change) for x in changes] == [(17, "added")]
+    hours = filled(spark.read.parquet(os.path.join(root, "weekly_hours"))).collect()
+    assert sorted((x.period.month, x.period.day, x.weekly_total) for x in hours) == [(1, 1, 9.0), (6, 3, 9.0), (6, 17, 2.0)]
+
+
+def test_upsert_opens_only_the_buckets_that_change(spark, tmp_path):
+    versions, current = str(tmp_path / "versions"), str(tmp_path / "current")
+    frame = lambda rows: spark.createDataFrame(rows, schemas.TABLES["punches"])
+    ingest.apply_punch_batch(frame([JUNE, JANUARY]), versions, current)
+    schema = spark.read.parquet(current).schema
+    other = spark.read.parquet(current).where("punch_id = 2").first().bucket
+    assert break_files(versions, f"bucket={other}") == break_files(current, f"bucket={other}") == 1
+    ingest.apply_punch_batch(frame([punch(1, "2024-06-03 08:00:00", 5.0, "2024-06-08"), JUNE]), versions, current)
+    assert [x.all_time for x in spark.read.schema(schema).parquet(current).where(f"bucket != {other}").collect()] == [5.0]
 
 
 def test_an_export_day_can_arrive_in_parts(spark, tmp_path):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payweek import schemas
 from payweek.operators import hours as H
 from payweek.operators import punches as P
+from payweek.operators.partitions import filled
 from payweek.plans import east, export, ingest, insights, rounded, west
 from payweek.session import job_dir
 from payweek.sources.tables import PayrollTables
@@ -41,7 +42,7 @@ def test_incremental_rebill_equals_full_recompute(spark, tables):
     assert set(changes["change"]) <= {"added", "changed", "removed"}
     table_path = os.path.join(job_dir(spark, "incremental_week_rebill", base), "weekly_hours")
     full = west.run_west_weekly_hours(spark, base).select(*WEEK_COLUMNS).toPandas()
-    updated = ingest.filled(spark.read.parquet(table_path)).select(*WEEK_COLUMNS).toPandas()
+    updated = filled(spark.read.parquet(table_path)).select(*WEEK_COLUMNS).toPandas()
     assert not differences(updated, full)
     # A run with another cutoff in between leaves nothing of its own behind.
     ingest.run_incremental_week_rebill(spark, base, f"{days[len(days) // 4]} 00:00:00")
@@ -118,7 +119,7 @@ def test_weekly_hours_stream_survives_restart(spark, tables, tmp_path):
         # Another bucket count on the odd set: the result must not depend on it.
         buckets = 3 if tables == "odd" else punch_streams.UNIT_BUCKETS
         punch_streams.run_weekly_hours_stream(spark, stream, site_map, root, buckets)
-    got = ingest.filled(spark.read.parquet(os.path.join(root, "weeks"))).select(*WEEK_COLUMNS).toPandas()
+    got = filled(spark.read.parquet(os.path.join(root, "weekly_hours"))).select(*WEEK_COLUMNS).toPandas()
     want = west.run_west_weekly_hours(spark, base).select(*WEEK_COLUMNS).toPandas()
     assert not differences(got, want)
     alerts = spark.read.parquet(os.path.join(root, "alerts")).toPandas()

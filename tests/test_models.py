@@ -10,10 +10,11 @@ import math
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from payweek import schemas
+from payweek.operators.pricing import join_rates_by_name, join_rates_by_name_parts, timesheet_lines
 from payweek.plans import anomalies, forecast, identity
-from payweek.operators.pricing import timesheet_lines
 from payweek.plans import west
 from payweek.sources.tables import PayrollTables
 from tests.conftest import data_dir
@@ -133,3 +134,24 @@ def test_anomaly_flags_on_built_rows(spark):
     assert all(sorted(f) == ["two_sites_same_day"]
                for f in weeks[weeks["employee_no"] == 40]["flags"])
     assert got.loc[got["punch_id"] == 1, "score"].iloc[0] == 1.0
+
+
+def test_lines_without_a_name_are_spread_over_tasks(spark):
+    """Half of the made-up lines lack a name, and so do two rate entries."""
+    lines = spark.range(4000).selectExpr("id AS line_id", "'B' AS building", "if(id % 2 = 0, null, concat('n', id % 50)) AS full_key")
+    lines = lines.withColumn("parts_key", F.col("full_key"))
+    rates = spark.createDataFrame([(1, None, "B"), (2, None, "B"), (3, "n1", "B"), (4, None, None), (5, "n1", "C")],
+                                  "rate_id long, full_key string, building string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for join, nameless, named in ((join_rates_by_name, 2, 1), (join_rates_by_name_parts, 3, 2)):
+            rows = join(lines, rates, []).withColumn("task", F.spark_partition_id()).collect()
+            blank = [x for x in rows if x.full_key is None]
+            assert len(blank) == 2000 * nameless and len({x.line_id for x in blank}) == 2000
+            assert sum(x.full_key == "n1" for x in rows) == 80 * named and len(rows) == 2000 * nameless + 80 * named + 1920
+            assert len({x.task for x in blank}) == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
