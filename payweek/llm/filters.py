@@ -29,7 +29,7 @@ from payweek.llm.wordhash import words as hashed_words
 from payweek.scratch import RunTables
 
 #: Text of one shard; a longer document is a shard of its own.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 #: Vocabulary text that one task merges at a time.
 PART_BYTES = 8 << 20
 #: Bits of a word's number within its part of the dictionary.
@@ -93,6 +93,7 @@ def shard_writer(shard_bytes: int):
                 before = ends[first - 1] if first else 0
                 last = max(first + 1, int(np.searchsorted(ends, before + shard_bytes, "right")))
                 yield shard(batch.column(0).slice(first, last - first), texts.slice(first, last - first))
+                pa.default_memory_pool().release_unused()
                 first = last
     return run
 

@@ -1,13 +1,11 @@
-"""Repeated passages by sparse suffix arrays.
+"""Repeated passages by hashes of word windows.
 
-Of all suffixes of a text, only those that start at a minimiser are kept: the
-word n-gram with the smallest hash in each stretch of ``min_words`` words.
-The choice depends on the words alone, so two copies of a passage keep the
-same suffixes wherever they stand.  The kept suffixes are spread by their
-first n-gram and sorted; equal neighbours are extended left and right, one
-alignment of the ``min_words`` words around the minimiser at a time.  Every
-stretch that another document repeats is found, and stretches that touch are
-joined, which gives each repeated passage at its full length.
+Every stretch of ``min_words`` words is hashed.  Stretches are dealt to tasks
+by their minimiser, the word n-gram with the smallest hash inside them.  The
+choice depends on the words alone, so equal stretches meet wherever they
+stand, and neighbouring ones mostly travel together.  Each task compares its
+hashes.  Every stretch that another document repeats is found, and stretches
+that touch are joined, which gives each repeated passage at its full length.
 
 A stretch that one batch already finds in several documents leaves it for two
 of them only, so a passage in a third of all texts sends two copies a batch.
@@ -73,7 +71,7 @@ def packed(part: np.ndarray, hashes: np.ndarray, docs: np.ndarray, places: np.nd
 
 
 def kept_suffixes(size: int, parts: int):
-    """Spread every stretch of ``size`` words by its minimiser."""
+    """Deal every stretch of ``size`` words by its minimiser."""
     schema = pa.schema([("part", pa.int32()), *((x, pa.binary()) for x in ("hashes", "docs", "starts", "counts")),
                         ("known", pa.bool_())])
 
