@@ -44,11 +44,11 @@ def best_of(k: int, rotation: np.ndarray):
 
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         asked, held = (np.stack(x["vector"]).astype(float) for x in (queries, candidates))
-        asked_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        asked_rows, rows_held, ids = queries["row"].to_numpy(), candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
         order = np.lexsort([ids, -(held ** 2).sum(axis=1)])
-        held, ids = held[order], ids[order]
+        held, ids, rows_held = held[order], ids[order], rows_held[order]
         (q, q_rest, q_length), (c, c_rest, c_length) = parts(asked), parts(held)
         scores = np.full((len(asked), k), -np.inf)
         found = np.full((len(asked), k), np.iinfo(np.int64).max)
@@ -59,7 +59,7 @@ def best_of(k: int, rotation: np.ndarray):
             if not len(alive):
                 break
             bound = q[alive] @ c[block].T + np.outer(q_rest[alive], c_rest[block]) + 0.5
-            possible = (bound >= scores[alive, -1:]) & (asked_ids[alive, None] != ids[None, block])
+            possible = (bound >= scores[alive, -1:]) & (asked_rows[alive, None] != rows_held[None, block])
             rows, columns = possible.any(axis=1), possible.any(axis=0)
             if not rows.any():
                 continue
@@ -70,7 +70,8 @@ def best_of(k: int, rotation: np.ndarray):
             best = np.lexsort([names, -both], axis=1)[:, :k]
             scores[alive], found[alive] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
         row, column = np.nonzero(np.isfinite(scores))
-        return pd.DataFrame({"query_id": asked_ids[row], "vec_id": found[row, column], "score": scores[row, column].astype("int64")})
+        return pd.DataFrame({"query": asked_rows[row], "query_id": queries["vec_id"].to_numpy()[row],
+                             "vec_id": found[row, column], "score": scores[row, column].astype("int64")})
     return run
 
 
@@ -79,22 +80,25 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 20, scale: in
     selects, its ``k`` highest inner products with all other rows (fewer if
     there are fewer), ties to the smaller vec_id: query_id, rank, vec_id, score.
 
-    Each component x counts as floor(scale * x).  Vectors that are null, empty
-    or hold a null or non-finite component take no part; a shorter vector counts
-    as ending in zeros.  Queries and candidates meet in blocks of bounded size."""
-    finite = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
+    Each component x counts as floor(scale * x).  Vectors that are null or hold
+    a null or non-finite component take no part; a shorter vector, an empty one
+    too, counts as ending in zeros.  Rows that repeat a vec_id with the same
+    components count once; with others they are rows of their own, each with its
+    own ranks.  Queries and candidates meet in blocks of bounded size."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
     whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("long"))
     usable = vectors.where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
-    total, asking, size = usable.agg(F.count("*"), F.count_if(F.expr(is_query)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    total, asking, size = usable.agg(F.count("*"), F.count_if(F.expr(is_query)), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     usable = usable.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(size) - F.size("vector"))))
-    queries = usable.where(is_query)
+    single = usable.distinct().withColumn("row", F.xxhash64("vec_id", "vector"))
     parts, blocks = max(1, -(-total // CANDIDATES)), max(1, -(-asking // QUERIES))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    place = lambda n: F.pmod(F.col("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.withColumn("block", place(blocks)).withColumn("part", every(parts))
-    held = usable.withColumn("part", place(parts)).withColumn("block", every(blocks))
+    renamed = [F.col(x).alias(x) for x in single.columns]  # cogroup needs columns of its own on each side
+    asked = single.where(is_query).select(*renamed).withColumn("block", place(blocks)).withColumn("part", every(parts))
+    held = single.withColumn("part", place(parts)).withColumn("block", every(blocks))
     local = (asked.groupBy("block", "part").cogroup(held.groupBy("block", "part"))
-             .applyInPandas(best_of(k, rotation_of(usable)), "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .applyInPandas(best_of(k, rotation_of(usable)), "query long, query_id long, vec_id long, score long"))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

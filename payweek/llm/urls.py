@@ -1,7 +1,8 @@
 """URL filters: host rules first, then a learned judgement.
 
 Logistic regression on hashed character n-grams of host and path, trained in
-numpy from a small table of labelled URLs.
+numpy from a small table of labelled URLs.  Each distinct URL of a batch is
+judged once, numbers in paths left aside.
 """
 
 from __future__ import annotations
@@ -14,21 +15,29 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 
 BUCKETS = 1 << 15
-#: Made-up hosts and paths of the kinds of site to block, and of ordinary ones.
-BLOCKED = """casino-win.test/slots/ casino-royal.test/bonus best-casino.test/play online-casino.test/ lucky-slots.test/jackpot
-free-bets.test/today sports-bets.test/odds bet-now.test/live poker-bets.test/ bets-tips.test/win
-adult-x.test/videos adult-cams.test/live xxx-tube.test/adult hot-adult.test/ adult-dating.test/x
-cheap-pills.test/order pills-online.test/buy discount-pills.test/ diet-pills.test/cheap viagra-pills.test/rx
-spam-farm.test/links link-farm.test/spam seo-spam.test/ content-farm.test/1 spam-offers.test/click
-ads-track.test/pixel ad-track.test/banner click-track.test/ads track-ads.test/ popup-ads.test/serve
-payday-loan.test/apply fast-loan.test/cash replica-watches.test/sale crack-warez.test/keygen free-warez.test/download"""
-ALLOWED = """city-library.test/en/catalog daily-news.test/en/2020 the-times.test/politics weather.test/forecast museum.test/de/visit
-university.test/research/paper school.test/fr/cours recipes.test/soup garden-club.test/roses travel-notes.test/es/madrid
-blog.writer.test/en/12 www.bakery.test/menu m.reader.test/books/9 docs.project.test/guide/install forum.makers.test/thread/4
-history.test/en/rome science.test/en/atoms music.test/fr/jazz cinema.test/es/cine health.test/advice/sleep
-www.theother.test/en/25 blog.nation.test/de/48 m.thing.test/fr/10 thread.test/en/85.html station.test/es/750
-council.test/services wiki.test/article/Moon maps.test/route photos.test/album/3 shop.crafts.test/wool
-law.test/en/acts courts.test/rulings bank.test/help post.test/track/parcel charity.test/donate"""
+#: Words of the sites to block, a line each for gambling, adult content, medicines, link spam, advertising, loans and piracy.
+BLOCKED = """casino poker slots roulette jackpot blackjack bet bets betting bookmaker gambling lottery
+adult porn sex xxx cams escorts nude hentai webcam fetish
+pills pharmacy viagra cialis meds steroids diet-pills painkillers
+spam backlinks linkfarm seo-links link-exchange content-farm article-spinner
+ads adserver ad-banner popunder popups clicktracker tracking adclick affiliate
+payday-loan fast-loans debt-relief forex-signals crypto-doubler get-rich
+warez keygen cracked serials replica-watches fake-id"""
+#: Words of ordinary sites, those that merely contain letters of the above included.
+ALLOWED = """library museum university school college academy research science history geography physics biology
+news times herald gazette journal tribune weather politics economy opinion magazine
+recipes kitchen bakery garden flowers travel hotels railway airport maps camping
+music cinema theatre books reader poetry painting photos gallery festival orchestra
+health hospital clinic dentist nutrition council parliament courts charity church police
+football cricket tennis cycling running athletics sailing chess
+docs project guide forum makers wiki archive software database network support download
+shop market furniture clothing crafts bank insurance post parcel energy water
+alphabet tibet better sussex essex classics roads uploads trackside clicks-and-mortar pillow spare-parts slotcar
+family company people community blog charter village region"""
+#: Parts of names and paths that sites of both kinds share.
+SHARED = "best free online top my the daily first 24 hub city cheap new live world club zone x win go".split()
+HOSTING = "sites pages web cloud hosting".split()
+PATHS = "/ /index.html /en/12 /de/7 /fr/31.html /es/article/5 /2020/05/item-9 /page/3 /about /a/b/c".split()
 
 
 def host_of(url: Column) -> Column:
@@ -52,39 +61,61 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return fits
 
 
+def plain(host: str, path: str) -> tuple[str, str]:
+    """What is judged: the host without its top-level domain, and the path.
+    All signs between words count as one, and so do all numbers."""
+    return tuple("." + re.sub("[0-9]+", "0", re.sub("[-._/]+", ".", x)).strip(".") + "." for x in (host.rpartition(".")[0], path))
+
+
 def grams(host: str, path: str) -> np.ndarray:
-    """Buckets of the distinct 3- to 5-grams of host and path.  Top-level
-    domain and digits tell little and are left out."""
-    texts = "h^" + host.rpartition(".")[0] + "$", "p" + re.sub("[0-9]+", "0", path)
-    found = {text[0] + text[i:i + n] for text in texts for n in (3, 4, 5) for i in range(1, len(text) - n + 1)}
+    """Buckets of the distinct 3- to 5-grams of a plain host and path."""
+    found = {kind + text[i:i + n] for kind, text in (("h", host), ("p", path)) for n in (3, 4, 5) for i in range(len(text) - n + 1)}
     return np.array(sorted({zlib.crc32(x.encode()) % BUCKETS for x in found}), np.int64)
 
 
-def train_urls(urls: list[tuple[str, str, bool]], rounds: int = 300) -> np.ndarray:
+def train_urls(urls: list[tuple[str, str, bool]], rounds: int = 400) -> np.ndarray:
     """Weights (the last one is the constant) from (host, path, blocked) by
-    gradient descent on the regularised log loss."""
-    rows = [np.append(grams(host, path), BUCKETS) for host, path, _ in urls]
+    gradient descent on the regularised log loss; both kinds weigh the same."""
+    rows = [np.append(grams(*plain(host, path)), BUCKETS) for host, path, _ in urls]
     owner, at = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows)
     scale = 1 / np.sqrt([len(x) for x in rows])
     truth, weights = np.array([x[2] for x in urls], float), np.zeros(BUCKETS + 1)
+    share = np.where(truth > 0, 0.5 / max(1, truth.sum()), 0.5 / max(1, (1 - truth).sum()))
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-np.bincount(owner, weights[at]) * scale)) - truth
-        weights -= 2 * (np.bincount(at, (error * scale)[owner], BUCKETS + 1) / 10 + 0.001 * weights)
+        error = (1 / (1 + np.exp(-np.bincount(owner, weights[at]) * scale)) - truth) * share
+        weights -= 20 * (np.bincount(at, (error * scale)[owner], BUCKETS + 1) + 0.00002 * weights)
     return weights
 
 
 def labelled_urls() -> list[tuple[str, str, bool]]:
-    return [(host, "/" + path, blocked) for text, blocked in ((BLOCKED, True), (ALLOWED, False))
-            for host, _, path in (x.partition("/") for x in text.split())]
+    """The labelled table: every word names sites of its own, alone and joined
+    to shared parts on either side, under a domain of its own or a hosting
+    service's, so that only the word tells the kinds apart."""
+    found = []
+    for words, blocked in ((BLOCKED.split(), True), (ALLOWED.split(), False)):
+        for i, word in enumerate(words):
+            before, after = SHARED[i % len(SHARED)], SHARED[(3 * i + 1) % len(SHARED)]
+            hosting = HOSTING[i % len(HOSTING)]
+            names = (word, f"{before}-{word}", f"{word}-{after}", f"{before}{word}", f"www.{word}{after}",
+                     f"{word}-{before}.{hosting}", f"{after}-{word}.{hosting}")
+            found += [(f"{name}.test", PATHS[(i + j) % len(PATHS)], blocked) for j, name in enumerate(names)]
+    return found
 
 
 def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
     """Chance that a URL is of a kind to block.  An empty host and path have no n-grams and score 0."""
     @F.pandas_udf("double")
     def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        found = []
-        for h, p in zip(hosts, paths):
-            own = grams(h, p)
-            found.append(1 / (1 + np.exp(-(weights[own].sum() + weights[-1]) / np.sqrt(len(own) + 1))) if h or p else 0.0)
-        return pd.Series(found, dtype=float)
+        known = {}
+
+        def judged(host: str, path: str) -> float:
+            if not host and not path:
+                return 0.0
+            text = plain(host, path)
+            if text not in known:
+                own = grams(*text)
+                known[text] = 1 / (1 + np.exp(-(weights[own].sum() + weights[-1]) / np.sqrt(len(own) + 1)))
+            return known[text]
+
+        return pd.Series([judged(*x) for x in zip(hosts, paths)], dtype=float)
     return score(host, path)
