@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from payweek.llm.wordhash import mix, shingle_sets
+from payweek.llm.wordhash import mix, parts_for, shingle_sets
 from payweek.operators.graph import connected_components
 from payweek.scratch import RunTables
 
@@ -218,6 +218,7 @@ class Group:
         self.names, self.sizes, self.min_percent = names, sizes, min_percent
         self.sets = [np.sort(x) for x in sets]
         self.component = np.arange(len(names))
+        self.members = [[i] for i in range(len(names))]
         self.links: list[tuple[int, int]] = []
 
     @cached_property
@@ -233,7 +234,11 @@ class Group:
         if self.component[i] != self.component[j] and linked(self.sets[i], self.sets[j], self.sizes[i], self.sizes[j],
                                                              self.min_percent):
             self.links.append((self.names[i], self.names[j]))
-            self.component[self.component == self.component[i]] = self.component[j]
+            # The smaller component takes the larger one's label.
+            small, large = sorted((self.component[i], self.component[j]), key=lambda x: len(self.members[x]))
+            self.component[self.members[small]] = large
+            self.members[large] += self.members[small]
+            self.members[small] = []
 
     def search(self, i: int) -> None:
         """DivideSkip: a linked set is on at least ``least`` of this set's
@@ -284,8 +289,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, min_percent: int = 75
     Repeated rows come back repeated.  An empty table gives an empty result."""
     spark = docs.sparkSession
     run = RunTables(spark, "near-duplicates")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = parts_for(texts)
     summary = run.fixed(texts.mapInArrow(summaries(words), "doc_id long, n_shingles long, class long, frequent boolean"), "summary")
     documents = summary.where("not frequent")
     frequent = (summary.where("frequent").groupBy("class").agg(F.sum("n_shingles").alias("texts"))
@@ -293,8 +298,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, min_percent: int = 75
     frequent = np.array([x["class"] for x in frequent.collect()], np.int64)
 
     by_part = texts.select("text").mapInArrow(by_shingle(words, parts, frequent), PACKED)
-    shared = by_part.groupBy("part").applyInArrow(shared_shingles(parts), PACKED)
-    sets = run.fixed(shared.groupBy("part").applyInArrow(
+    shared = by_part.repartitionById(parts, F.col("part")).groupBy("part").applyInArrow(shared_shingles(parts), PACKED)
+    sets = run.fixed(shared.repartitionById(parts, F.col("part")).groupBy("part").applyInArrow(
         linkable_classes(min_percent), "class long, size long, rarest int, shingles array<long>"), "sets")
 
     lists = sets.select("class", "size", F.explode(F.slice("shingles", 1, F.col("rarest"))).alias("shingle"))

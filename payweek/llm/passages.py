@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from payweek.llm.wordhash import ngrams, text_chunks, words
+from payweek.llm.wordhash import ngrams, parts_for, text_chunks, words
 
 SEED_WORDS = 8
 BLOCK = 4_000_000
@@ -140,9 +140,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     and ``first``: whether this is the copy to keep, the one in the document
     with the smallest doc_id.  Rows without doc_id, and texts that are null or
     shorter, take no part; other columns are ignored."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    runs = (texts.mapInArrow(kept_suffixes(min_words, parts), PACKED).groupBy("part")
+    parts = parts_for(texts)
+    runs = (texts.mapInArrow(kept_suffixes(min_words, parts), PACKED).repartitionById(parts, F.col("part")).groupBy("part")
             .applyInArrow(compared, "doc_id long, start_word long, stretches long, first boolean"))
     ends = runs.withColumn("end", F.expr(f"start_word + stretches + {min_words - 1}"))
     before = Window.partitionBy("doc_id", "first").orderBy("start_word", "end")

@@ -13,8 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 CHUNK_BYTES = 1 << 20
+#: Text whose hashes one task compares in memory.
+PART_BYTES = 64 << 20
+
+
+def parts_for(texts: DataFrame) -> int:
+    """Into how many parts to deal the hashes of ``texts``: one for every
+    PART_BYTES of text, so that a task's share does not grow with the corpus,
+    and at least the session's shuffle partitions."""
+    total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
 from payweek.llm.fingerprints import fingerprint, likeness
+from payweek.llm import wordhash
 from payweek.llm.language import language_of, learn_languages
 from payweek.llm.near_duplicates import near_duplicate_groups
 from payweek.llm.passages import repeated_passages
@@ -91,6 +92,16 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_results_do_not_depend_on_the_number_of_parts(spark, monkeypatch):
+    rng = random.Random(5)
+    shared = some(rng, 70)
+    docs = frame(spark, [(i, " ".join(shared[i % 3:] + some(rng, 9))) for i in range(40)] + ODD[:5])
+    results = lambda: [sorted(map(tuple, find(docs).collect())) for find in (repeated_passages, near_duplicate_groups)]
+    few = results()
+    monkeypatch.setattr(wordhash, "PART_BYTES", 1000)
+    assert wordhash.parts_for(docs) > 8 and results() == few
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "wh", "tion"], "bb": ["sch", "ung", "ß", "ei"], "cc": ["ción", "ñ", "ado", "el"]}
