@@ -11,8 +11,8 @@ ISO_LAYOUT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}
 US_LAYOUT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}) (AM|PM)$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _part(text: Column, start: int, width: int) -> Column:
+    return F.substring(text, start, width).try_cast("int")
 
 
 def parse_check_time(raw: Column) -> Column:
@@ -23,17 +23,15 @@ def parse_check_time(raw: Column) -> Column:
     ``MM/DD/YYYY HH:MM AM|PM`` (12-hour, hour 01-12) and names a real date
     and time; impossible dates such as 2024-02-30 are rejected."""
     text = trim_all(raw)
+    # Both layouts have their parts at fixed places, so each text is matched once and cut.
     iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_LAYOUT, 1), _part(text, ISO_LAYOUT, 2),
-        _part(text, ISO_LAYOUT, 3), _part(text, ISO_LAYOUT, 4),
-        _part(text, ISO_LAYOUT, 5), _part(text, ISO_LAYOUT, 6))
-    hour12 = _part(text, US_LAYOUT, 4)
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(
-        F.regexp_extract(text, US_LAYOUT, 6) == "PM", 12).otherwise(0)
+        _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
+        _part(text, 12, 2), _part(text, 15, 2), _part(text, 18, 2))
+    hour12 = _part(text, 12, 2)
+    hour24 = F.pmod(hour12, F.lit(12)) + F.when(F.substring(text, 18, 2) == "PM", 12).otherwise(0)
     us = F.try_make_timestamp_ntz(
-        _part(text, US_LAYOUT, 3), _part(text, US_LAYOUT, 1),
-        _part(text, US_LAYOUT, 2), hour24, _part(text, US_LAYOUT, 5), F.lit(0))
-    return (F.when(text.rlike(ISO_LAYOUT) & (_part(text, ISO_LAYOUT, 6) < 60), iso)
+        _part(text, 7, 4), _part(text, 1, 2), _part(text, 4, 2), hour24, _part(text, 15, 2), F.lit(0))
+    return (F.when(text.rlike(ISO_LAYOUT) & (_part(text, 18, 2) < 60), iso)
             .when(text.rlike(US_LAYOUT) & hour12.between(1, 12), us))
 
 
