@@ -7,16 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], dealt: bool = False) -> None:
+    """Overwrite only the partitions present in ``df``.  Rows already ``dealt``
+    by partition are written from where they are."""
+    _write(df, path, partition_cols, dealt, "dynamic")
 
 
-def write_whole(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_whole(df: DataFrame, path: str, partition_cols: list[str], dealt: bool = False) -> None:
     """Replace the whole table, partitions that have no rows any more too."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols).parquet(path))
+    _write(df, path, partition_cols, dealt, "static")
+
+
+def _write(df: DataFrame, path: str, partition_cols: list[str], dealt: bool, overwrite: str) -> None:
+    rows = df if dealt else df.hint("rebalance", *partition_cols)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*partition_cols).parquet(path)
 
 
 def replace_units(df: DataFrame, units: DataFrame, path: str) -> None:

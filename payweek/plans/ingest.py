@@ -17,7 +17,7 @@ from payweek.operators import hours as H
 from payweek.operators import punches as P
 from payweek.operators.partitions import only_partitions, write_partitioned, write_whole
 from payweek.operators.pricing import marked_up_rates, rate_entries, timesheet_lines
-from payweek.plans.kept_weeks import UNIT, UNIT_BUCKETS, UNITS, KeptWeeks, badge_bucket
+from payweek.plans.kept_weeks import PUNCH_BUCKETS, UNIT_BUCKETS, KeptWeeks, placed_punches
 from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
@@ -32,7 +32,16 @@ INGESTED_PUNCH_COLUMNS = ["punch_id", "period", "work_date", "check_ts", "wareho
 def ingest_punches(punches: DataFrame, site_map: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed current punches with a valid check time, and the quarantine of
     current punches whose check time is not valid (with reason)."""
-    parsed = P.with_site(P.with_check_time(P.current_punches(punches)), site_map, ("building",))
+    return typed_punches(parsed_punches(punches, site_map))
+
+
+def parsed_punches(punches: DataFrame, site_map: DataFrame) -> DataFrame:
+    """Current punches with their check time and building."""
+    return P.with_site(P.with_check_time(P.current_punches(punches)), site_map, ("building",))
+
+
+def typed_punches(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables of ``ingest_punches`` from parsed punches."""
     good = (parsed.where(F.col("valid"))
             .withColumn("last_name", F.lower("last_name"))
             .withColumn("first_name", F.lower("first_name"))
@@ -47,10 +56,13 @@ def run_punch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load punches into a week-partitioned table plus a quarantine; returns
     the written table."""
     t = PayrollTables(spark, base_dir)
-    good, bad = ingest_punches(t.punches, t.site_map)
+    run = RunTables(spark, "punch-ingest")
+    # Both tables come from one pass over the exports.
+    good, bad = typed_punches(run.fixed(parsed_punches(t.punches, t.site_map), "parsed"))
     root = job_dir(spark, "punch_ingest", base_dir)
     write_whole(good, os.path.join(root, "punches"), ["period"])
     bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    run.drop("parsed")
     return spark.read.parquet(os.path.join(root, "punches")).select(*INGESTED_PUNCH_COLUMNS)
 
 
@@ -124,8 +136,9 @@ def run_rate_card_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- punch correction upsert -------------------------------------------------
 
-#: Hash buckets of punch_id that the upsert's tables are cut into; keep it for the life of the tables.
-PUNCH_BUCKETS = 32
+
+#: Parts of a bucket that are merged by tasks of their own.
+BUCKET_SHARES = 8
 
 
 def apply_punch_batch(batch: DataFrame, versions_path: str, current_path: str | None = None, buckets: int = PUNCH_BUCKETS) -> None:
@@ -137,17 +150,20 @@ def apply_punch_batch(batch: DataFrame, versions_path: str, current_path: str |
     or after later ones leaves the same tables."""
     spark = batch.sparkSession
     run = RunTables(spark, "punch-batches")
-    rows = run.fixed(batch.withColumn("bucket", F.pmod(F.xxhash64("punch_id"), F.lit(buckets)).cast("int")), "batch")
-    everything = rows
+    share = F.pmod(F.xxhash64("punch_id"), F.lit(buckets * BUCKET_SHARES)).cast("int")
+    rows = batch.withColumn("share", share).withColumn("bucket", F.col("share") % buckets)
     if path_exists(spark, versions_path):
-        held = spark.read.schema(rows.schema).parquet(versions_path)
-        everything = rows.unionByName(only_partitions(held, rows.select("bucket")))
-    merged = run.fixed(everything.dropDuplicates(["punch_id", "exported_at"]), "merged")
-    write_partitioned(merged, versions_path, ["bucket"])
+        held = spark.read.schema(rows.drop("share").schema).parquet(versions_path)
+        rows = rows.unionByName(only_partitions(held, rows.select("bucket")).withColumn("share", share))
+    # One shuffle serves all: versions, the current ones among them, and both tables' partitions.
+    dealt = rows.repartition("bucket", "share").dropDuplicates(["bucket", "share", "punch_id", "exported_at"])
+    newest = F.row_number().over(Window.partitionBy("bucket", "share", "punch_id").orderBy(F.desc("exported_at"))) == 1
+    merged = run.fixed(dealt.withColumn("newest", newest).drop("share"), "merged")
+    write_partitioned(merged.drop("newest"), versions_path, ["bucket"], dealt=True)
     if current_path:
-        current = current_from_versions(merged).withColumn("bucket", F.pmod(F.xxhash64("punch_id"), F.lit(buckets)).cast("int"))
-        write_partitioned(current, current_path, ["bucket"])
-    run.drop("batch", "merged")
+        current = merged.where("newest").select(*[P.nan_to_null(c).alias(c) if c == "all_time" else c for c in P.PUNCH_COLUMNS], "bucket")
+        write_partitioned(current, current_path, ["bucket"], dealt=True)
+    run.drop("merged")
 
 
 def current_from_versions(versions: DataFrame) -> DataFrame:
@@ -201,31 +217,6 @@ def week_changes(old_weeks: DataFrame, new_weeks: DataFrame) -> DataFrame:
             .select(*H.WORKER_KEY, "change", *WEEK_MEASURES))
 
 
-def placed_punches(punches: DataFrame, places_path: str, run: RunTables, buckets: int, anew: bool) -> tuple[DataFrame, DataFrame]:
-    """Newest version of each punch of a batch with the unit it was in before,
-    and the batch's new rows of the kept index.
-
-    The index says for every punch which export is current and where it is
-    placed.  It is cut into hash buckets of punch_id, so finding the earlier
-    places of a few punches reads a few of them."""
-    spark = punches.sparkSession
-    parsed = P.with_check_time(P.current_punches(punches)).select(*P.PUNCH_COLUMNS, "work_date", "period")
-    id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
-    batch = run.fixed(parsed.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket), "batch")
-    place = batch.select("punch_id", "exported_at", *UNIT, "id_bucket")
-    held = place.limit(0)
-    if not anew and path_exists(spark, places_path):
-        held = only_partitions(spark.read.schema(place.schema).parquet(places_path), batch.select("id_bucket"))
-    held = run.fixed(held, "places")
-    earlier = held.select("punch_id", F.col("exported_at").alias("before"), F.struct(*UNIT).alias("old"))
-    newer = batch.join(earlier, "punch_id", "left").where("before is null or exported_at > before")
-    units = F.filter(F.array("old"), lambda x: x["period"].isNotNull()).cast(UNITS).alias("units")
-    latest = newer.select(*P.PUNCH_COLUMNS, "work_date", *UNIT, units)
-    places = held.unionByName(place).groupBy("punch_id", "id_bucket").agg(
-        F.max_by(F.struct("exported_at", *UNIT), F.col("exported_at")).alias("row")).select("punch_id", "row.*", "id_bucket")
-    return latest, run.fixed(places, "new-places")
-
-
 def apply_exports(punches: DataFrame, site_map: DataFrame, root: str, changes_path: str | None = None,
                   buckets: int = UNIT_BUCKETS, anew: bool = False) -> None:
     """Apply punch exports to the kept worker-weeks under ``root``; only the
@@ -238,8 +229,8 @@ def apply_exports(punches: DataFrame, site_map: DataFrame, root: str, changes_pa
     if changes_path:
         week_changes(update.before, update.weeks).write.mode("overwrite").parquet(changes_path)
     kept.store(update, anew)
-    (write_whole if anew else write_partitioned)(places, places_path, ["id_bucket"])
-    run.drop("batch", "places", "new-places")
+    (write_whole if anew else write_partitioned)(places, places_path, ["id_bucket"], dealt=True)
+    run.drop("batch", "new-places")
 
 
 PROGRESS = "through timestamp_ntz, exports long"

@@ -1,6 +1,8 @@
 """Worker-week hours kept between runs, changed only where punches change.
 
-Two tables are cut into units: one week and one hash bucket of badge numbers.
+An index, ``places``, says for every punch which export is current and where it
+is placed.  Two tables are cut into units: one week and one hash bucket of badge
+numbers.
 
 * ``log``   - the newest version of every punch in a unit.  A punch that has
               moved away leaves a tombstone, so an older version cannot return.
@@ -29,6 +31,10 @@ from payweek.session import path_exists
 UNIT_BUCKETS = 8
 UNIT = ["period", "bucket"]
 UNITS = "array<struct<period: date, bucket: int>>"
+#: What the log keeps of a punch, beside its unit: what hours depend on, the check time as a date.
+LOG_COLUMNS = ["punch_id", *[c for c in P.BILLED_COLUMNS if c != "check_time"], "work_date", "exported_at"]
+#: Hash buckets of punch_id that tables of single punches are cut into; keep it for the life of the tables.
+PUNCH_BUCKETS = 32
 
 
 def badge_bucket(buckets: int) -> F.Column:
@@ -61,20 +67,26 @@ class KeptWeeks:
         """Work out what a batch changes; nothing is stored yet.
 
         ``latest`` has the newest version of each punch of the batch with its
-        work_date, period and bucket, and ``units``: those that earlier
-        versions were in.  With ``anew`` the kept tables count as empty."""
+        period and bucket, and ``units``: those that earlier versions were in.
+        With ``anew`` the kept tables count as empty."""
         spark = latest.sparkSession
+        anew = anew or not path_exists(spark, self.log)
         current = latest.where("period is not null").drop("units").withColumn("tombstone", F.lit(False))
-        moved = (latest.select("punch_id", "exported_at", F.struct(*UNIT).alias("now"), F.explode("units").alias("old")).where("old != now or now.period is null")
-                 .select("punch_id", "exported_at", "old.*", F.lit(True).alias("tombstone")))
-        entries = run.fixed(current.unionByName(moved, allowMissingColumns=True), "entries")
-        units = run.fixed(entries.select(*UNIT).distinct(), "units")
-        old = entries.limit(0) if anew else self.held(spark, self.log, entries.schema, units)
-        content = [c for c in entries.columns if c not in ("punch_id", *UNIT)]
-        newest = (entries.unionByName(old).groupBy("punch_id", *UNIT).agg(F.max_by(F.struct(*content), F.col("exported_at")).alias("row"))
-                  .select("punch_id", "row.*", *UNIT))
-        punches = run.fixed(newest, "punches")
-        usable = P.usable_versions(punches.where(~F.col("tombstone")), self.site_map)
+        if anew:
+            # Nothing is held, so the batch has the newest version of every punch.
+            punches, units = current, current.select(*UNIT).distinct()
+        else:
+            moved = (latest.select("punch_id", "exported_at", F.struct(*UNIT).alias("now"), F.explode("units").alias("old")).where("old != now or now.period is null")
+                     .select("punch_id", "exported_at", "old.*", F.lit(True).alias("tombstone")))
+            entries = run.fixed(current.unionByName(moved, allowMissingColumns=True), "entries")
+            units = run.fixed(entries.select(*UNIT).distinct(), "units")
+            content = [c for c in entries.columns if c not in ("punch_id", *UNIT)]
+            # Dealt by unit, the rows need no further shuffle to be merged and written.
+            newest = (entries.unionByName(self.held(spark, self.log, entries.schema, units)).repartition(*UNIT)
+                      .groupBy("punch_id", *UNIT).agg(F.max_by(F.struct(*content), F.col("exported_at")).alias("row"))
+                      .select("punch_id", "row.*", *UNIT))
+            punches = run.fixed(newest, "punches")
+        usable = P.usable_dated(punches.where(~F.col("tombstone")).withColumn("valid", F.lit(True)), self.site_map)
         weeks = run.fixed(H.west_weekly_hours(usable).withColumn("bucket", badge_bucket(self.buckets)), "weeks")
         before = weeks.limit(0) if anew else self.held(spark, self.weeks, weeks.schema, units).where("employee_no is not null")
         return Update(run, units, punches, run.fixed(before, "before"), weeks)
@@ -82,9 +94,35 @@ class KeptWeeks:
     def store(self, update: Update, anew: bool = False) -> None:
         """Write the touched units.  Storing an update twice changes nothing."""
         if anew:
-            write_whole(update.punches, self.log, UNIT)
+            write_whole(update.punches, self.log, UNIT, dealt=True)
             write_whole(update.weeks, self.weeks, UNIT)
         else:
-            write_partitioned(update.punches, self.log, UNIT)
+            write_partitioned(update.punches, self.log, UNIT, dealt=True)
             replace_units(update.weeks, update.units, self.weeks)
         update.run.drop("entries", "units", "punches", "before", "weeks")
+
+
+def placed_punches(punches: DataFrame, places_path: str, run: RunTables, buckets: int, anew: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Newest version of each punch of a batch with the unit it was in before,
+    and the batch's new rows of the kept index under ``places_path``.
+
+    The index is cut into hash buckets of punch_id, so finding the earlier
+    places of a few punches reads a few of them."""
+    spark = punches.sparkSession
+    dated = P.current_punches(P.with_check_time(punches), columns=[*LOG_COLUMNS, "period"])
+    id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
+    parsed = dated.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket)
+    # Dealt by unit, a first batch can be stored as it is.
+    batch = run.fixed(parsed.repartition(*UNIT), "batch")
+    place = batch.select("punch_id", "exported_at", *UNIT, "id_bucket")
+    if anew or not path_exists(spark, places_path):
+        return batch.drop("id_bucket").withColumn("units", F.array().cast(UNITS)), place.repartition("id_bucket")
+    held = only_partitions(spark.read.schema(place.schema).parquet(places_path), batch.select("id_bucket"))
+    earlier = held.select("punch_id", F.col("exported_at").alias("before"), F.struct(*UNIT).alias("old"))
+    newer = batch.join(earlier, "punch_id", "left").where("before is null or exported_at > before")
+    units = F.filter(F.array("old"), lambda x: x["period"].isNotNull()).cast(UNITS).alias("units")
+    latest = newer.select(*LOG_COLUMNS, *UNIT, units)
+    # Dealt by bucket, the index needs no further shuffle to be merged and written.
+    places = held.unionByName(place).repartition("id_bucket").groupBy("punch_id", "id_bucket").agg(
+        F.max_by(F.struct("exported_at", *UNIT), F.col("exported_at")).alias("row")).select("punch_id", "row.*", "id_bucket")
+    return latest, run.fixed(places, "new-places")

@@ -8,9 +8,11 @@
                               first time a worker-week reaches 40 regular
                               hours.
 
-State lives in Spark's checkpointed state store; sinks are written so a
-replayed micro-batch rewrites the same files, so a restart neither loses
-nor double-counts anything.
+The dedup keeps its state in Spark's checkpointed state store.  The hours
+and the quarantine keep theirs in tables under the job folder, of which a
+batch reads and rewrites only what it touches, so no executor ever holds the
+records seen so far.  A replayed micro-batch rewrites the same files, so a
+restart neither loses nor double-counts anything.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from payweek import schemas
 from payweek.functions.clock import parse_check_time, week_start
 from payweek.operators import hours as H
 from payweek.operators import punches as P
-from payweek.operators.partitions import filled
-from payweek.plans.kept_weeks import UNIT_BUCKETS, UNITS, KeptWeeks, badge_bucket
+from payweek.operators.partitions import filled, write_partitioned
+from payweek.plans.kept_weeks import UNIT_BUCKETS, KeptWeeks, placed_punches
 from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
@@ -66,23 +68,35 @@ def is_late(lag_days: int) -> F.Column:
     return F.coalesce(F.col("exported_at") > F.to_timestamp_ntz(F.date_add("work_date", lag_days)), F.lit(False))
 
 
+def plan_adaptively(batch: DataFrame) -> SparkSession:
+    """The session of a micro-batch.  Spark turns adaptive planning off for
+    streams, as their own state must not be dealt anew; the queries of a sink
+    hold none."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    return batch.sparkSession
+
+
 class LateQuarantineSink:
-    """foreachBatch sink that sets late exports aside under ``late`` and
-    passes all others on under ``on_time``.  Each batch has its own folder in
-    both, which a repeated batch writes again."""
+    """foreachBatch sink that sets late exports aside under ``late``, each
+    once, and keeps the worker-week hours of all others under ``hours``.  Each
+    batch has its own folder of late exports, which a repeated batch writes
+    again."""
 
-    def __init__(self, root: str, lag_days: int):
-        self.root, self.lag_days = root, lag_days
+    def __init__(self, root: str, site_map: DataFrame, lag_days: int):
+        self.late, self.lag_days = os.path.join(root, "late"), lag_days
+        self.hours = WeeklyHoursSink(os.path.join(root, "hours"), site_map)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        run = RunTables(batch.sparkSession, "late-punches")
-        parsed = run.fixed(with_stream_check_time(batch), "batch")
+        spark = plan_adaptively(batch)
+        parsed = with_stream_check_time(batch)
         lag = F.date_diff(F.to_date("exported_at"), F.col("work_date")).cast("int").alias("lag_days")
-        late = parsed.where(is_late(self.lag_days)).select("punch_id", "exported_at", "work_date", lag, "all_time")
-        late.write.mode("overwrite").parquet(os.path.join(self.root, "late", f"epoch={epoch}"))
-        (parsed.where(~is_late(self.lag_days)).select(*batch.columns)
-         .write.mode("overwrite").parquet(os.path.join(self.root, "on_time", f"epoch={epoch}")))
-        run.drop("batch")
+        late = (parsed.where(is_late(self.lag_days)).select("punch_id", "exported_at", "work_date", lag, "all_time")
+                .dropDuplicates(["punch_id", "exported_at"]))
+        if path_exists(spark, self.late):
+            seen = spark.read.schema(f"{LATE_SCHEMA}, epoch long").parquet(self.late).where(F.col("epoch") < epoch)
+            late = late.join(seen.select("punch_id", "exported_at"), ["punch_id", "exported_at"], "left_anti")
+        late.write.mode("overwrite").parquet(os.path.join(self.late, f"epoch={epoch}"))
+        self.hours(parsed.where(~is_late(self.lag_days)).select(*batch.columns), epoch)
 
 
 def run_file_stream(query_df: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -94,22 +108,6 @@ def run_file_stream(query_df: DataFrame, out_dir: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_versions(punches: DataFrame, buckets: int = UNIT_BUCKETS) -> DataFrame:
-    """Streaming aggregate per punch_id: its latest version and every unit
-    (week, badge bucket) any of its versions has been placed in.
-
-    Emitted in update mode, so each micro-batch yields the touched records
-    with enough history to retract them from units they have left."""
-    parsed = with_stream_check_time(punches)
-    placed = parsed.withColumn("bucket", badge_bucket(buckets))
-    unit = F.when(F.col("period").isNotNull(), F.struct("period", "bucket"))
-    row = F.struct(*[F.col(c) for c in P.PUNCH_COLUMNS if c != "punch_id"],
-                   "work_date", "period", "bucket")
-    return placed.groupBy("punch_id").agg(
-        F.max_by(row, F.col("exported_at")).alias("latest"),
-        F.collect_set(unit).alias("units"))
-
-
 class WeeklyHoursSink:
     """foreachBatch sink keeping the worker-week hours table current.
 
@@ -118,14 +116,19 @@ class WeeklyHoursSink:
     the units it touches; a replayed batch leaves the same tables."""
 
     def __init__(self, root: str, site_map: DataFrame, buckets: int = UNIT_BUCKETS):
-        self.kept = KeptWeeks(root, site_map, buckets)
-        self.alerts = os.path.join(root, "alerts")
+        self.kept, self.buckets = KeptWeeks(root, site_map, buckets), buckets
+        self.alerts, self.places = os.path.join(root, "alerts"), os.path.join(root, "places")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        latest = batch.select("punch_id", "latest.*", F.col("units").cast(UNITS).alias("units"))
-        update = self.kept.prepare(latest, RunTables(batch.sparkSession, "weekly-hours"))
-        self._alert(batch.sparkSession, update.weeks, epoch)
+        spark = plan_adaptively(batch)
+        run = RunTables(spark, "weekly-hours")
+        latest, places = placed_punches(batch, self.places, run, self.buckets)
+        update = self.kept.prepare(latest, run)
+        self._alert(spark, update.weeks, epoch)
         self.kept.store(update)
+        # The index goes last: a batch that was stopped before is applied whole again.
+        write_partitioned(places, self.places, ["id_bucket"], dealt=True)
+        run.drop("batch", "new-places")
 
     def _alert(self, spark: SparkSession, weeks: DataFrame, epoch: int) -> None:
         reached = weeks.where(F.col("reg_hours") >= 40.0)
@@ -142,7 +145,7 @@ class WeeklyHoursSink:
 def run_weekly_hours_stream(spark: SparkSession, punches: DataFrame, site_map: DataFrame,
                             root: str, buckets: int = UNIT_BUCKETS) -> None:
     """Run the weekly-hours stream over the available exports."""
-    q = (latest_versions(punches, buckets).writeStream.outputMode("update")
+    q = (punches.writeStream
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
          .foreachBatch(WeeklyHoursSink(root, site_map, buckets))
          .trigger(availableNow=True).start())
@@ -171,12 +174,11 @@ def run_punch_stream_late_quarantine(spark: SparkSession, base_dir: str,
     """Stream punch exports, set late ones aside and keep the worker-week hours
     of the others current; returns the quarantine."""
     root = _stream_root(spark, "punch_stream_late_quarantine", base_dir)
-    q = (dedup_stream(read_table_stream(spark, base_dir, "punches")).writeStream
+    sink = LateQuarantineSink(root, PayrollTables(spark, base_dir).site_map, lag_days)
+    q = (read_table_stream(spark, base_dir, "punches").writeStream
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .foreachBatch(LateQuarantineSink(root, lag_days)).trigger(availableNow=True).start())
+         .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    on_time = spark.readStream.schema(schemas.TABLES["punches"]).parquet(os.path.join(root, "on_time", "*"))
-    run_weekly_hours_stream(spark, on_time, PayrollTables(spark, base_dir).site_map, os.path.join(root, "hours"))
     return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(root, "late", "*"))
 
 

@@ -12,6 +12,7 @@ import pytest
 from payweek import schemas
 from payweek.functions.clock import parse_check_time
 from payweek.functions.money import parse_currency
+from payweek.operators import punches as P
 from payweek.operators.partitions import filled
 from payweek.plans import ingest, west
 from payweek.session import job_dir
@@ -138,3 +139,21 @@ def test_white_space_and_leap_seconds(spark):
     times = spark.createDataFrame([("\t2024-06-03 08:59:59\n",), ("2024-06-03 08:59:60",)], "t string")
     assert [x[0] and x[0].second for x in times.select(parse_check_time(F.col("t"))).collect()] == [59, None]
     assert spark.range(1).select(parse_currency(F.lit("\t$17.5 "))).first()[0] == 17.5
+
+
+def test_streams_keep_no_records_in_executor_memory(spark, folder):
+    """Hours and quarantine keep what they have seen in tables, not in a state store."""
+    write(spark, folder, "punches-1.parquet", [JUNE, JUNE, punch(3, "2024-01-02 08:00:00", 8.0, "2024-06-03")])
+    for job, run in (("punch_stream_weekly_hours", streams.run_punch_stream_overtime_alerts), ("punch_stream_late_quarantine", streams.run_punch_stream_late_quarantine)):
+        run(spark, str(folder))
+        assert not glob.glob(os.path.join(job_dir(spark, job, str(folder)), "**", "state"), recursive=True)
+    # A late export that comes again in another file is still listed once.
+    write(spark, folder, "punches-2.parquet", [punch(3, "2024-01-02 08:00:00", 8.0, "2024-06-03")])
+    assert streams.run_punch_stream_late_quarantine(spark, str(folder)).count() == 1
+
+
+def test_exports_are_dealt_once_and_never_sorted_before(spark):
+    """Picking current punches must not sort whole input splits in memory."""
+    frame = spark.createDataFrame([JUNE], schemas.TABLES["punches"])
+    plan = P.current_punches(frame)._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and plan.index("SortAggregate" if "SortAggregate" in plan else "Aggregate") < plan.index("REPARTITION_BY_COL")
