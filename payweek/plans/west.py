@@ -14,6 +14,7 @@ from payweek.operators.pricing import PRICE_RATE_COLS, join_rates_by_employee, p
 from payweek.operators.reports import assemble_report, subtotal_rows, total_rows
 from payweek.operators.report_files import write_report_files
 from payweek.schemas import WEST_HEADERS
+from payweek.scratch import RunTables
 from payweek.session import job_dir
 from payweek.sources.tables import PayrollTables
 
@@ -36,6 +37,11 @@ def weekly_hours_from_punches(punches: DataFrame, site_map: DataFrame,
     return H.west_weekly_hours(P.usable_punches(punches, site_map, latest=latest))
 
 
+def unbillable_punches(current: DataFrame) -> DataFrame:
+    """Punches of ``current_by_use`` that can reach no worker-week."""
+    return current.where(F.col("reason").isNotNull()).select("punch_id", "src_file", "src_row", "reason", "all_time")
+
+
 def west_details(weeks: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Worker-weeks joined to their badge's rate entries and priced.
 
@@ -136,9 +142,7 @@ def run_site_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_unbillable_punches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current punches that can reach no worker-week, with the first reason."""
     t = PayrollTables(spark, base_dir)
-    return (P.classified_punches(t.punches, t.site_map)
-            .where(F.col("reason").isNotNull())
-            .select("punch_id", "src_file", "src_row", "reason", "all_time"))
+    return unbillable_punches(P.current_by_use(t.punches, t.site_map))
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,10 +197,14 @@ def west_details_from(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_west_daily_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
     """The west invoice of every period, in report order.  The job folder also
     gets one file per report, and the punches that no invoice can hold, by reason."""
-    invoice = west_invoice(west_details_from(spark, base_dir))
+    t, run = PayrollTables(spark, base_dir), RunTables(spark, "west-invoice")
+    # Both the invoice and the dropped punches come from one pass over the exports.
+    current = run.fixed(P.current_by_use(t.punches, t.site_map), "current")
+    invoice = west_invoice(west_details(H.west_weekly_hours(P.usable_part(current)), t.rate_card))
     root = job_dir(spark, "west_invoice", base_dir)
     write_report_files(invoice, os.path.join(root, "reports"), ["period"], WEST_HEADERS)
-    run_unbillable_punches(spark, base_dir).write.mode("overwrite").parquet(os.path.join(root, "dropped_punches"))
+    unbillable_punches(current).write.mode("overwrite").parquet(os.path.join(root, "dropped_punches"))
+    run.drop("current")
     return invoice
 
 
