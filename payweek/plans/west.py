@@ -142,7 +142,7 @@ def run_site_code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_unbillable_punches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current punches that can reach no worker-week, with the first reason."""
     t = PayrollTables(spark, base_dir)
-    return unbillable_punches(P.current_by_use(t.punches, t.site_map))
+    return unbillable_punches(P.current_by_use(t.punches, t.site_map, usable=[]))
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,3 +157,20 @@ def test_exports_are_dealt_once_and_never_sorted_before(spark):
     frame = spark.createDataFrame([JUNE], schemas.TABLES["punches"])
     plan = P.current_punches(frame)._jdf.queryExecution().sparkPlan().toString()
     assert "REPARTITION_BY_COL" in plan and plan.index("SortAggregate" if "SortAggregate" in plan else "Aggregate") < plan.index("REPARTITION_BY_COL")
+
+
+def dealt_columns(frame) -> set[str]:
+    """Columns that a plan shuffles to bring the exports of a record together."""
+    nodes = [frame._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        if node.nodeName() == "RepartitionByExpression":
+            return {node.output().apply(i).name() for i in range(node.output().size())}
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return set()
+
+
+def test_unbillable_punches_shuffle_only_what_they_list(spark, folder):
+    write(spark, folder, "punches.parquet", [JUNE, punch(4, "bad", 1.0, "2024-06-03")])
+    found = west.run_unbillable_punches(spark, str(folder))
+    assert dealt_columns(found) == {"punch_id", "exported_at", "reason", "src_file", "src_row", "all_time"}
+    assert [(x.punch_id, x.reason, x.all_time) for x in found.collect()] == [(4, "bad_time", 1.0)]
