@@ -173,14 +173,14 @@ def current_from_versions(versions: DataFrame) -> DataFrame:
 
 def replaced_records(versions: DataFrame) -> DataFrame:
     """Punch records exported more than once: first and last export and hours
-    and the number of distinct exports."""
+    and the number of distinct exports.  ``versions`` holds each export once."""
     hours = P.nan_to_null("all_time")
     return (versions.groupBy("punch_id").agg(
         F.min("exported_at").alias("first_exported_at"),
         F.max("exported_at").alias("last_exported_at"),
         F.min_by(hours, F.col("exported_at")).alias("first_hours"),
         F.max_by(hours, F.col("exported_at")).alias("last_hours"),
-        F.countDistinct("exported_at").alias("versions"))
+        F.count("exported_at").alias("versions"))
         .where(F.col("versions") >= 2))
 
 

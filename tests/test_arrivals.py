@@ -174,3 +174,10 @@ def test_unbillable_punches_shuffle_only_what_they_list(spark, folder):
     found = west.run_unbillable_punches(spark, str(folder))
     assert dealt_columns(found) == {"punch_id", "exported_at", "reason", "src_file", "src_row", "all_time"}
     assert [(x.punch_id, x.reason, x.all_time) for x in found.collect()] == [(4, "bad_time", 1.0)]
+
+
+def test_replaced_records_are_grouped_in_one_shuffle(spark):
+    versions = spark.createDataFrame([JUNE, punch(1, "2024-06-03 08:00:00", 5.0, "2024-06-08"), JANUARY], schemas.TABLES["punches"])
+    replaced = ingest.replaced_records(versions)
+    assert replaced._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(x.punch_id, x.first_hours, x.last_hours, x.versions) for x in replaced.collect()] == [(1, 9.0, 5.0, 2)]
