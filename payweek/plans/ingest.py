@@ -60,7 +60,8 @@ def run_punch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     # Both tables come from one pass over the exports.
     good, bad = typed_punches(run.fixed(parsed_punches(t.punches, t.site_map), "parsed"))
     root = job_dir(spark, "punch_ingest", base_dir)
-    write_whole(good, os.path.join(root, "punches"), ["period"])
+    # Read back in large splits, the rows make few files a week without being shuffled again.
+    write_whole(good, os.path.join(root, "punches"), ["period"], dealt=True)
     bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
     run.drop("parsed")
     return spark.read.parquet(os.path.join(root, "punches")).select(*INGESTED_PUNCH_COLUMNS)

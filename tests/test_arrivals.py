@@ -176,6 +176,15 @@ def test_unbillable_punches_shuffle_only_what_they_list(spark, folder):
     assert [(x.punch_id, x.reason, x.all_time) for x in found.collect()] == [(4, "bad_time", 1.0)]
 
 
+def test_loaded_punches_are_not_shuffled_again_to_be_written(spark, folder, monkeypatch):
+    write(spark, folder, "punches.parquet", [JUNE, JANUARY])
+    ways = []
+    store = ingest.write_whole
+    monkeypatch.setattr(ingest, "write_whole", lambda df, path, by, dealt=False: (ways.append((dealt, "Exchange" in df._jdf.queryExecution().executedPlan().toString())), store(df, path, by, dealt)))
+    assert ingest.run_punch_ingest(spark, str(folder)).count() == 2
+    assert ways == [(True, False)]
+
+
 def test_replaced_records_are_grouped_in_one_shuffle(spark):
     versions = spark.createDataFrame([JUNE, punch(1, "2024-06-03 08:00:00", 5.0, "2024-06-08"), JANUARY], schemas.TABLES["punches"])
     replaced = ingest.replaced_records(versions)
