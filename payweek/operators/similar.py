@@ -40,8 +40,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, group: str, text: str, most
              .withColumn("at", F.explode(F.sequence(F.greatest(F.col("start") - most, F.lit(0)), F.col("start") + most)))
              .where(F.col("at") + F.col("width") <= F.length("text"))
              .select("group", F.col("text").alias("left"), "length", "segment",
-                     F.substring("text", F.col("at") + 1, F.col("width")).alias("piece")).distinct())
-    pairs = asked.join(known, ["group", "length", "segment", "piece"]).select("group", "left", "right").distinct()
-    distance = F.levenshtein("left", "right", most)
-    return (pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
-            .select(F.col("group").alias(group), "left", "right", "distance"))
+                     F.substring("text", F.col("at") + 1, F.col("width")).alias("piece")))
+    # Candidates stream through the comparison; only near pairs are held to drop repeats.
+    distance = F.levenshtein("left", "right", most).alias("distance")
+    pairs = asked.join(known, ["group", "length", "segment", "piece"]).select("group", "left", "right", distance)
+    return pairs.where(F.col("distance") >= 0).distinct().select(F.col("group").alias(group), "left", "right", "distance")

@@ -89,3 +89,11 @@ def test_names_are_not_compared_all_pairs(spark):
     df = run_rate_match_suggestions(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_only_near_pairs_are_held_to_drop_repeats(spark):
+    """Candidates far outnumber the near pairs, so they are compared before repeats are dropped."""
+    names = spark.createDataFrame([("x", "ana ruiz"), ("x", "ana ruis")], "g string, t string")
+    plan = similar_pairs(names, names, "g", "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("levenshtein")
+    assert plan.count("Aggregate") == 3
