@@ -112,11 +112,11 @@ def placed_punches(punches: DataFrame, places_path: str, run: RunTables, buckets
     dated = P.current_punches(P.with_check_time(punches), columns=[*LOG_COLUMNS, "period"])
     id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
     parsed = dated.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket)
-    # Dealt by unit, a first batch can be stored as it is.
+    # A first batch is stored as it is: dealt by unit, and its index from the same large splits.
     batch = run.fixed(parsed.repartition(*UNIT), "batch")
     place = batch.select("punch_id", "exported_at", *UNIT, "id_bucket")
     if anew or not path_exists(spark, places_path):
-        return batch.drop("id_bucket").withColumn("units", F.array().cast(UNITS)), place.repartition("id_bucket")
+        return batch.drop("id_bucket").withColumn("units", F.array().cast(UNITS)), place
     held = only_partitions(spark.read.schema(place.schema).parquet(places_path), batch.select("id_bucket"))
     earlier = held.select("punch_id", F.col("exported_at").alias("before"), F.struct(*UNIT).alias("old"))
     newer = batch.join(earlier, "punch_id", "left").where("before is null or exported_at > before")

@@ -15,6 +15,8 @@ from payweek.functions.money import parse_currency
 from payweek.operators import punches as P
 from payweek.operators.partitions import filled
 from payweek.plans import ingest, west
+from payweek.plans.kept_weeks import placed_punches
+from payweek.scratch import RunTables
 from payweek.session import job_dir
 from payweek.streaming import punches as streams
 from pyspark.sql import functions as F
@@ -190,3 +192,10 @@ def test_replaced_records_are_grouped_in_one_shuffle(spark):
     replaced = ingest.replaced_records(versions)
     assert replaced._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(x.punch_id, x.first_hours, x.last_hours, x.versions) for x in replaced.collect()] == [(1, 9.0, 5.0, 2)]
+
+
+def test_a_first_batch_is_indexed_without_another_shuffle(spark, tmp_path):
+    frame = spark.createDataFrame([JUNE, JANUARY], schemas.TABLES["punches"])
+    latest, places = placed_punches(frame, str(tmp_path / "places"), RunTables(spark, "first-batch"), 8)
+    assert "Exchange" not in places._jdf.queryExecution().executedPlan().toString()
+    assert sorted(x.punch_id for x in places.collect()) == sorted(x.punch_id for x in latest.collect()) == [1, 2]
