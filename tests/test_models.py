@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from itertools import groupby
 
 import duckdb
 import pandas as pd
@@ -155,3 +156,18 @@ def test_lines_without_a_name_are_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_lines_of_one_name_are_joined_one_after_the_other(spark):
+    """Made-up lines of 25 names in turn; each name has at most eight runs, in several tasks."""
+    lines = spark.range(4000).selectExpr("id AS line_id", "'B' AS building", "concat('n', id % 25) AS full_key", "concat('n', id % 25) AS parts_key")
+    rates = spark.createDataFrame([(1, "n1", "B"), (2, "n1", "B"), (3, "n2", "B")], "rate_id long, full_key string, building string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for join in (join_rates_by_name, join_rates_by_name_parts):
+            rows = join(lines, rates, []).select("full_key", F.spark_partition_id().alias("task")).collect()
+            assert len(rows) == 4000 + 160
+            assert len(list(groupby(rows, lambda x: x.full_key))) <= 25 * 8
+            assert len({x.task for x in rows if x.full_key == "n1"}) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
