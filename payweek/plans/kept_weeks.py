@@ -102,18 +102,33 @@ class KeptWeeks:
         update.run.drop("entries", "units", "punches", "before", "weeks")
 
 
+def dated_batch(punches: DataFrame, run: RunTables, buckets: int, apart: F.Column | None = None) -> DataFrame:
+    """Newest version of each punch of a batch with its work date and unit,
+    written once.  ``apart`` is the column of ``current_punches``; it may use
+    the work date."""
+    dated, columns = P.with_check_time(punches), [*LOG_COLUMNS, "period"]
+    if apart is None:
+        current = P.current_punches(dated, columns=columns)
+    else:
+        current = P.current_punches(dated.withColumn("apart", apart), columns=columns, apart="apart")
+    id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
+    parsed = current.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket)
+    # A first batch is stored as it is: dealt by unit, and its index from the same large splits.
+    return run.fixed(parsed.repartition(*UNIT), "batch")
+
+
 def placed_punches(punches: DataFrame, places_path: str, run: RunTables, buckets: int, anew: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``placed_batch`` of punches as they were exported."""
+    return placed_batch(dated_batch(punches, run, buckets), places_path, run, anew)
+
+
+def placed_batch(batch: DataFrame, places_path: str, run: RunTables, anew: bool = False) -> tuple[DataFrame, DataFrame]:
     """Newest version of each punch of a batch with the unit it was in before,
     and the batch's new rows of the kept index under ``places_path``.
 
     The index is cut into hash buckets of punch_id, so finding the earlier
     places of a few punches reads a few of them."""
-    spark = punches.sparkSession
-    dated = P.current_punches(P.with_check_time(punches), columns=[*LOG_COLUMNS, "period"])
-    id_bucket = F.pmod(F.xxhash64("punch_id"), F.lit(PUNCH_BUCKETS)).cast("int")
-    parsed = dated.withColumn("bucket", badge_bucket(buckets)).withColumn("id_bucket", id_bucket)
-    # A first batch is stored as it is: dealt by unit, and its index from the same large splits.
-    batch = run.fixed(parsed.repartition(*UNIT), "batch")
+    spark = batch.sparkSession
     place = batch.select("punch_id", "exported_at", *UNIT, "id_bucket")
     if anew or not path_exists(spark, places_path):
         return batch.drop("id_bucket").withColumn("units", F.array().cast(UNITS)), place

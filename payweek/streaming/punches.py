@@ -22,11 +22,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payweek import schemas
-from payweek.functions.clock import parse_check_time, week_start
 from payweek.operators import hours as H
 from payweek.operators import punches as P
 from payweek.operators.partitions import filled, write_partitioned
-from payweek.plans.kept_weeks import UNIT_BUCKETS, KeptWeeks, placed_punches
+from payweek.plans.kept_weeks import UNIT_BUCKETS, KeptWeeks, dated_batch, placed_batch
 from payweek.scratch import RunTables
 from payweek.session import job_dir, path_exists
 from payweek.sources.tables import PayrollTables
@@ -49,13 +48,6 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(os.path.join(base_dir, f"{name}*.parquet"))
 
 
-def with_stream_check_time(df: DataFrame) -> DataFrame:
-    ts = parse_check_time(F.col("check_time"))
-    return (df.withColumn("check_ts", ts)
-            .withColumn("work_date", F.to_date("check_ts"))
-            .withColumn("period", week_start(F.col("work_date"))))
-
-
 def dedup_stream(punches: DataFrame) -> DataFrame:
     """Pass each distinct export (punch_id, exported_at) once, however late
     its file arrives.  There is no watermark, which would drop first-time
@@ -78,9 +70,9 @@ def plan_adaptively(batch: DataFrame) -> SparkSession:
 
 class LateQuarantineSink:
     """foreachBatch sink that sets late exports aside under ``late``, each
-    once, and keeps the worker-week hours of all others under ``hours``.  Each
-    batch has its own folder of late exports, which a repeated batch writes
-    again."""
+    once, and keeps the worker-week hours of all others under ``hours``.  One
+    pass over a batch tells them apart.  Each batch has its own folder of late
+    exports, which a repeated batch writes again."""
 
     def __init__(self, root: str, site_map: DataFrame, lag_days: int):
         self.late, self.lag_days = os.path.join(root, "late"), lag_days
@@ -88,15 +80,15 @@ class LateQuarantineSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = plan_adaptively(batch)
-        parsed = with_stream_check_time(batch)
+        run = RunTables(spark, "late-quarantine")
+        dated = dated_batch(batch, run, self.hours.buckets, F.when(is_late(self.lag_days), F.col("exported_at")))
         lag = F.date_diff(F.to_date("exported_at"), F.col("work_date")).cast("int").alias("lag_days")
-        late = (parsed.where(is_late(self.lag_days)).select("punch_id", "exported_at", "work_date", lag, "all_time")
-                .dropDuplicates(["punch_id", "exported_at"]))
+        late = dated.where("apart is not null").select("punch_id", "exported_at", "work_date", lag, "all_time")
         if path_exists(spark, self.late):
             seen = spark.read.schema(f"{LATE_SCHEMA}, epoch long").parquet(self.late).where(F.col("epoch") < epoch)
             late = late.join(seen.select("punch_id", "exported_at"), ["punch_id", "exported_at"], "left_anti")
         late.write.mode("overwrite").parquet(os.path.join(self.late, f"epoch={epoch}"))
-        self.hours(parsed.where(~is_late(self.lag_days)).select(*batch.columns), epoch)
+        self.hours.apply(dated.where("apart is null").drop("apart"), run, epoch)
 
 
 def run_file_stream(query_df: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -120,11 +112,14 @@ class WeeklyHoursSink:
         self.alerts, self.places = os.path.join(root, "alerts"), os.path.join(root, "places")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = plan_adaptively(batch)
-        run = RunTables(spark, "weekly-hours")
-        latest, places = placed_punches(batch, self.places, run, self.buckets)
+        run = RunTables(plan_adaptively(batch), "weekly-hours")
+        self.apply(dated_batch(batch, run, self.buckets), run, epoch)
+
+    def apply(self, dated: DataFrame, run: RunTables, epoch: int) -> None:
+        """Bring the tables up to date with a ``dated_batch`` of the run."""
+        latest, places = placed_batch(dated, self.places, run)
         update = self.kept.prepare(latest, run)
-        self._alert(spark, update.weeks, epoch)
+        self._alert(dated.sparkSession, update.weeks, epoch)
         self.kept.store(update)
         # The index goes last: a batch that was stopped before is applied whole again.
         write_partitioned(places, self.places, ["id_bucket"], dealt=True)

@@ -18,6 +18,7 @@ from payweek.plans import ingest, west
 from payweek.plans.kept_weeks import placed_punches
 from payweek.scratch import RunTables
 from payweek.session import job_dir
+from payweek.sources.tables import PayrollTables
 from payweek.streaming import punches as streams
 from pyspark.sql import functions as F
 
@@ -199,3 +200,17 @@ def test_a_first_batch_is_indexed_without_another_shuffle(spark, tmp_path):
     latest, places = placed_punches(frame, str(tmp_path / "places"), RunTables(spark, "first-batch"), 8)
     assert "Exchange" not in places._jdf.queryExecution().executedPlan().toString()
     assert sorted(x.punch_id for x in places.collect()) == sorted(x.punch_id for x in latest.collect()) == [1, 2]
+
+
+def test_late_exports_are_told_apart_in_one_pass(spark, folder):
+    """Each late export has a row of its own, and the punch keeps its newest export that came in time."""
+    late = [punch(1, "2024-06-03 08:00:00", hours, exported) for hours, exported in ((float("nan"), "2024-07-01"), (6.0, "2024-07-02"), (6.0, "2024-07-02"))]
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([JUNE, *late], 1).map(lambda row: reads.add(1) or row)
+    root = str(folder / "quarantine")
+    streams.LateQuarantineSink(root, PayrollTables(spark, str(folder)).site_map, 14)(spark.createDataFrame(rows, schemas.TABLES["punches"]), 0)
+    assert reads.value == 4
+    found = spark.read.parquet(os.path.join(root, "late")).collect()
+    assert sorted((x.exported_at.day, x.lag_days, str(x.all_time)) for x in found) == [(1, 28, "nan"), (2, 29, "6.0")]
+    hours = spark.read.parquet(os.path.join(root, "hours", "weekly_hours"))
+    assert [x.weekly_total for x in filled(hours).collect()] == [9.0]
