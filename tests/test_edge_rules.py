@@ -10,7 +10,9 @@ import pytest
 
 from payweek import schemas
 from payweek.operators import hours as H
+from payweek.operators.reports import number_lines
 from payweek.plans import east, rounded, west
+from pyspark.sql import functions as F
 
 MONDAY = dt.date(2024, 6, 10)
 
@@ -112,3 +114,16 @@ def test_two_buildings_get_two_overtime_allowances(spark):
     weeks = H.west_weekly_hours(usable).toPandas()
     assert len(weeks) == 2 and (weeks["ot_hours"] == 0.0).all()
     assert west.workers_split_across_keys(H.west_weekly_hours(usable)).count() == 1
+
+
+def test_numbered_lines_are_read_without_a_shuffle(spark):
+    """Also where Spark would not broadcast the offsets by itself."""
+    rows = spark.createDataFrame([(r, v) for r in (1, None) for v in (3, 1, 2)], "report int, value int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_lines(rows, ["report"], [F.col("value").asc()])
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted((x.report or 0, x.value, x.line_no) for x in numbered.collect()) == [(r, v, v) for r in (0, 1) for v in (1, 2, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
